@@ -253,7 +253,10 @@ ORDERS = Entity(
             lambda s: F.col("order_date").isNull(), "order_date",
         ),
     ),
-    foreign_keys=(ForeignKey("customer_id", "customers"), ForeignKey("product_id", "products")),
+    foreign_keys=(
+        ForeignKey("customer_id", "customers", "customer_id"),
+        ForeignKey("product_id", "products", "product_id"),
+    ),
     ordinal=2,
 )
 

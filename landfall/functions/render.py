@@ -24,7 +24,7 @@ _PLAIN_DOUBLE = "0.0###################"
 
 
 def double_text(c: Column) -> Column:
-    return F.format_number(c, _PLAIN_DOUBLE)
+    return F.call_function("format_number", c, F.lit(_PLAIN_DOUBLE))
 
 
 def value_text(c: Column, dtype: DataType) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from landfall.functions import clean_text
 from landfall.operators.keys import join_unique, number_densely, range_bucket
 from landfall.sources.extracts import distinct_records
-from landfall.specs import EXTRACTED_AT, RECORD_NO, SOURCE_FILE, Entity
+from landfall.specs import RECORD_NO, SOURCE_FILE, Entity
 
 # Hidden lineage columns carried next to a conformed row.
 WIN_FILE, WIN_ROW = "_win_file", "_win_row"
@@ -55,8 +55,7 @@ def latest_per_key(loadable: DataFrame, entity: Entity) -> DataFrame:
     columns), ``_first`` (struct of ``source_file``, ``record_no``).
     """
     last = F.struct(
-        F.col(SOURCE_FILE), F.col(RECORD_NO), F.col(EXTRACTED_AT),
-        *[F.col(c) for c in entity.source_columns],
+        F.col(SOURCE_FILE), F.col(RECORD_NO), *[F.col(c) for c in entity.source_columns]
     )
     first = F.struct(F.col(SOURCE_FILE), F.col(RECORD_NO))
     return loadable.groupBy(clean_text(entity.key).alias("_key")).agg(
@@ -112,8 +111,8 @@ class Conformed:
 def conform(records: DataFrame, entity: Entity, loaded_at: object) -> Conformed:
     """Build the conformed table of an entity from its raw or staged records.
 
-    ``records`` carries ``source_file``, ``record_no``, ``extracted_at`` and
-    the entity's source columns; identical copies may be present.
+    ``records`` carries ``source_file``, ``record_no`` and the entity's
+    source columns; identical copies may be present.
     """
     loadable, rejects = split_rejects(records, entity)
     latest = latest_per_key(loadable, entity)

@@ -75,6 +75,7 @@ class ForeignKey:
 
     column: str
     entity: str
+    ref_column: str
 
 
 @dataclass(frozen=True)
