@@ -11,6 +11,7 @@ and on cluster storage.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 
@@ -19,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER_DIR = "_markers"
 
 
-def workspace(spark: SparkSession, job: str) -> str:
-    """Default output folder for a job: under the cluster's checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory).  Only when neither is set, as in a local test
-    session, is a fresh local folder created and registered.
+    Only when it is unset, as in a local test session, is a fresh local
+    folder created and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -32,7 +32,26 @@ def workspace(spark: SparkSession, job: str) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="landfall-")
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/landfall/{job}"
+    return root
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder to write to."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def workspace(spark: SparkSession, job: str, input_dir: str | None = None) -> str:
+    """Default output folder for a job: under the cluster's checkpoint folder.
+
+    Jobs whose state carries over between runs pass their ``input_dir`` so
+    that different inputs never share state.  See :func:`checkpoint_root`.
+    """
+    base = f"{checkpoint_root(spark).rstrip('/')}/landfall/{job}"
+    if input_dir is None:
+        return base
+    tag = hashlib.sha256(input_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base}/{tag}"
 
 
 class _Fs:
@@ -93,6 +112,9 @@ class LayerStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self.path(name))
+
     def set_marker(self, name: str, info: dict) -> None:
         self._fs.write_text(self._marker(name), json.dumps(info, sort_keys=True))
 
