@@ -21,7 +21,13 @@ from landfall.operators.conform import (
     latest_per_key,
     split_rejects,
 )
-from landfall.sources.extracts import distinct_records, file_date, read_extract, records_until
+from landfall.sources.extracts import (
+    distinct_records,
+    file_date,
+    read_extract,
+    records_until,
+    seconds_after_midnight,
+)
 from landfall.sources.store import LayerStore, workspace
 from landfall.specs import EXTRACTED_AT, RECORD_NO, SOURCE_FILE, Entity
 
@@ -269,8 +275,7 @@ def late_extract_files(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         files = files.unionByName(p)
     d = file_date()
-    start = F.to_timestamp(d)
-    delay_s = F.unix_timestamp("extracted_at") - F.unix_timestamp(start)
+    delay_s = seconds_after_midnight(F.col("extracted_at"), d)
     out = files.select(
         "entity",
         SOURCE_FILE,

@@ -329,3 +329,9 @@ CUTOVER_VERDICT_SQL = q.with_ctes(
   CASE WHEN count(*) FILTER (WHERE severity = 'ERROR') = 0 THEN 'GO' ELSE 'NO-GO' END AS verdict
 FROM ({_ALL_EXCEPTIONS})"""
 )
+
+
+def order_stream_exceptions_sql(rule_ids: list[str]) -> str:
+    """Key rejects of orders plus the given order rules, as one query."""
+    parts = [_key_rule_select(ORDERS)] + [_rule_select(r) for r in rule_ids]
+    return q.with_ctes(" UNION ALL ".join(parts))

@@ -54,3 +54,13 @@ def records_until(df: DataFrame, cut: object) -> DataFrame:
     """Records from files whose name date is on or before ``cut``."""
     return df.where(file_date() <= F.lit(cut))
 
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def seconds_after_midnight(ts: Column, day: Column) -> Column:
+    """Seconds from 00:00 UTC of ``day`` to the instant ``ts``."""
+    return F.unix_micros(ts) / F.lit(1_000_000) - F.unix_date(day).cast("long") * F.lit(86400)
