@@ -163,3 +163,8 @@ ALL_CTES = "WITH " + ",".join([CUSTOMERS_CTE, PRODUCTS_CTE, ORDERS_CTE])
 def with_ctes(select: str) -> str:
     """A full query: the conformed-table CTEs followed by ``select``."""
     return f"{ALL_CTES}\n{select}"
+
+
+def with_more_ctes(ctes: str, select: str) -> str:
+    """Like :func:`with_ctes`, with further ``name AS (...)`` CTEs before ``select``."""
+    return f"{ALL_CTES},\n{ctes}\n{select}"
