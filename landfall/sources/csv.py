@@ -141,12 +141,19 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Read-side marker for NULL: the parser substitutes it for an unquoted empty
+# field only, so a quoted empty field stays an empty string.
+_UNQUOTED_EMPTY = "\u0001"
+
+
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report written by :func:`write_report_csv`, in written order."""
     df = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("multiLine", "true")
+        .option("nullValue", _UNQUOTED_EMPTY)
+        .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
