@@ -144,17 +144,14 @@ def sampled_rule_failure_rates(
 MIN_SUPPORT = 5
 
 
-def credit_limit_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Proposed credit limits for customers whose limit is missing.
+def impute_credit_limits(known: DataFrame, targets: DataFrame) -> DataFrame:
+    """Propose credit limits for ``targets`` from customers in ``known``.
 
-    The model is a hierarchy of medians learned from customers with a limit:
-    per (segment, country), then per segment, then overall; the most
-    specific level with at least ``MIN_SUPPORT`` customers is used.  The
-    group tables have one row per segment and country, so they are small.
+    The model is a hierarchy of medians learned from ``known``: per
+    (segment, country), then per segment, then overall; the most specific
+    level with at least ``MIN_SUPPORT`` customers is used.  The group tables
+    have one row per segment and country, so they are small.
     """
-    dim = conformed(spark, base_dir, CUSTOMERS).rows
-    known = dim.where(F.col("credit_limit").isNotNull())
-    missing = dim.where(F.col("credit_limit").isNull())
     by_both = known.groupBy("segment", "country").agg(
         F.percentile("credit_limit", 0.5).alias("_m2"), F.count(F.lit(1)).alias("_n2")
     )
@@ -163,26 +160,20 @@ def credit_limit_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     m0, n0 = known.agg(F.percentile("credit_limit", 0.5), F.count(F.lit(1))).first()
     j = (
-        missing.join(by_both, ["segment", "country"], "left")
+        targets.join(by_both, ["segment", "country"], "left")
         .join(by_seg, ["segment"], "left")
         .withColumn("_m0", F.lit(m0).cast("double"))
         .withColumn("_n0", F.lit(n0).cast("long"))
     )
+    enough2 = F.coalesce(F.col("_n2") >= MIN_SUPPORT, F.lit(False))
+    enough1 = F.coalesce(F.col("_n1") >= MIN_SUPPORT, F.lit(False))
     level = (
-        F.when(F.col("_n2") >= MIN_SUPPORT, F.lit("segment_country"))
-        .when(F.col("_n1") >= MIN_SUPPORT, F.lit("segment"))
+        F.when(enough2, F.lit("segment_country"))
+        .when(enough1, F.lit("segment"))
         .otherwise(F.lit("overall"))
     )
-    value = (
-        F.when(F.col("_n2") >= MIN_SUPPORT, F.col("_m2"))
-        .when(F.col("_n1") >= MIN_SUPPORT, F.col("_m1"))
-        .otherwise(F.col("_m0"))
-    )
-    support = (
-        F.when(F.col("_n2") >= MIN_SUPPORT, F.col("_n2"))
-        .when(F.col("_n1") >= MIN_SUPPORT, F.col("_n1"))
-        .otherwise(F.col("_n0"))
-    )
+    value = F.when(enough2, F.col("_m2")).when(enough1, F.col("_m1")).otherwise(F.col("_m0"))
+    support = F.when(enough2, F.col("_n2")).when(enough1, F.col("_n1")).otherwise(F.col("_n0"))
     return j.select(
         "customer_id",
         "segment",
@@ -193,6 +184,12 @@ def credit_limit_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def credit_limit_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proposed credit limits for loaded customers whose limit is missing."""
+    dim = conformed(spark, base_dir, CUSTOMERS).rows
+    known = dim.where(F.col("credit_limit").isNotNull())
+    return impute_credit_limits(known, dim.where(F.col("credit_limit").isNull()))
+
 
 def country_spelling_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Likely standard country for each unknown country spelling.
