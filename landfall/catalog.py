@@ -11,22 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
-from landfall.functions import (
-    CURRENCIES,
-    SEGMENTS,
-    STATUSES,
-    clean_lower,
-    clean_text,
-    clean_upper,
-    coerce_integer,
-    coerce_number,
-    round_half_even,
-    standardize_country,
-    standardize_date,
-    standardize_flag,
-    standardize_segment,
-    standardize_status,
-)
+from landfall.functions import CURRENCIES, SEGMENTS, STATUSES, parse_date_text, round_half_even
+from landfall.functions.codes import country_of, flag_of, segment_of, status_of
+from landfall.functions.numbers import finite, read_decimal, truncate_to_long
 from landfall.functions.text import WHITESPACE_CLASS
 from landfall.specs import Entity, Field, ForeignKey, KeyRule, Rule
 
@@ -71,8 +58,14 @@ def _net(_: Column | None) -> Column:
     return round_half_even(raw * (F.lit(1.0) - F.col("discount_pct") / F.lit(100.0)))
 
 
-def _discount(c: Column | None) -> Column:
-    return F.coalesce(coerce_number(c), F.lit(0.0))
+def _as_is(v: Column | None) -> Column:
+    """Trimmed text, unchanged."""
+    return v
+
+
+def _discount(d: Column) -> Column:
+    """A missing or unparseable discount is 0 percent."""
+    return F.coalesce(finite(d), F.lit(0.0))
 
 
 CUSTOMERS = Entity(
@@ -95,15 +88,15 @@ CUSTOMERS = Entity(
         "credit_limit",
     ),
     fields=(
-        Field("customer_id", S, clean_text),
-        Field("first_name", S, clean_text),
-        Field("last_name", S, clean_text),
-        Field("email", S, clean_lower),
-        Field("phone", S, clean_text),
-        Field("country", S, standardize_country),
-        Field("signup_date", DT, standardize_date),
-        Field("segment", S, standardize_segment),
-        Field("credit_limit", D, coerce_number),
+        Field("customer_id", S, _as_is),
+        Field("first_name", S, _as_is),
+        Field("last_name", S, _as_is),
+        Field("email", S, F.lower),
+        Field("phone", S, _as_is),
+        Field("country", S, country_of),
+        Field("signup_date", DT, parse_date_text),
+        Field("segment", S, segment_of),
+        Field("credit_limit", D, read_decimal, finish=finite),
     ),
     key_rule=KeyRule("C-PK-01", "ERROR", "customer_id", "Missing primary key; record skipped"),
     rules=(
@@ -158,13 +151,13 @@ PRODUCTS = Entity(
         "launch_date",
     ),
     fields=(
-        Field("product_id", S, clean_text),
-        Field("product_name", S, clean_text),
-        Field("category", S, clean_text),
-        Field("unit_price", D, coerce_number),
-        Field("currency", S, clean_upper),
-        Field("active", I, standardize_flag),
-        Field("launch_date", DT, standardize_date),
+        Field("product_id", S, _as_is),
+        Field("product_name", S, _as_is),
+        Field("category", S, _as_is),
+        Field("unit_price", D, read_decimal, finish=finite),
+        Field("currency", S, F.upper),
+        Field("active", I, flag_of),
+        Field("launch_date", DT, parse_date_text),
     ),
     key_rule=KeyRule("P-PK-01", "ERROR", "product_id", "Missing primary key; record skipped"),
     rules=(
@@ -203,16 +196,16 @@ ORDERS = Entity(
         "status",
     ),
     fields=(
-        Field("order_id", S, clean_text),
-        Field("customer_id", S, clean_text),
-        Field("product_id", S, clean_text),
-        Field("order_date", DT, standardize_date),
-        Field("quantity", L, coerce_integer),
-        Field("unit_price", D, coerce_number),
-        Field("discount_pct", D, _discount),
+        Field("order_id", S, _as_is),
+        Field("customer_id", S, _as_is),
+        Field("product_id", S, _as_is),
+        Field("order_date", DT, parse_date_text),
+        Field("quantity", L, read_decimal, finish=truncate_to_long),
+        Field("unit_price", D, read_decimal, finish=finite),
+        Field("discount_pct", D, read_decimal, finish=_discount),
         Field("gross_amount", D, _gross, derived=True),
         Field("net_amount", D, _net, derived=True),
-        Field("status", S, standardize_status),
+        Field("status", S, status_of),
     ),
     key_rule=KeyRule(
         "O-PK-01", "ERROR", "order_id/customer_id/product_id",

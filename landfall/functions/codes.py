@@ -61,13 +61,34 @@ def _lookup(mapping: dict[str, str], key: Column) -> Column:
     return F.try_element_at(m, key)
 
 
-def map_codes(c: Column | str, mapping: dict[str, str], keep_unknown: bool) -> Column:
-    """Trim and look up case-insensitively; unknown values pass or become NULL."""
-    v = clean_text(c)
+def lookup_codes(v: Column, mapping: dict[str, str], keep_unknown: bool) -> Column:
+    """Look up trimmed text case-insensitively; unknown values pass or become NULL."""
     hit = _lookup(mapping, F.lower(v))
     return F.coalesce(hit, v) if keep_unknown else hit
 
 
+def map_codes(c: Column | str, mapping: dict[str, str], keep_unknown: bool) -> Column:
+    """Trim and look up case-insensitively; unknown values pass or become NULL."""
+    return lookup_codes(clean_text(c), mapping, keep_unknown)
+
+
+def country_of(v: Column) -> Column:
+    return lookup_codes(v, COUNTRY_CODES, keep_unknown=True)
+
+
+def segment_of(v: Column) -> Column:
+    return lookup_codes(v, SEGMENT_CODES, keep_unknown=True)
+
+
+def status_of(v: Column) -> Column:
+    return lookup_codes(v, STATUS_CODES, keep_unknown=False)
+
+
+def flag_of(v: Column) -> Column:
+    """1 for a true spelling of trimmed text in any case, else 0."""
+    return F.when(F.lower(v).isin(*TRUE_FLAGS), F.lit(1)).otherwise(F.lit(0)).cast("int")
+
+
 def standardize_country(c: Column | str) -> Column:
     return map_codes(c, COUNTRY_CODES, keep_unknown=True)
 
@@ -82,5 +103,4 @@ def standardize_status(c: Column | str) -> Column:
 
 def standardize_flag(c: Column | str) -> Column:
     """1 for a true spelling in any case, else 0 (NULL included)."""
-    v = F.lower(clean_text(as_col(c)))
-    return F.when(v.isin(*TRUE_FLAGS), F.lit(1)).otherwise(F.lit(0)).cast("int")
+    return flag_of(clean_text(as_col(c)))

@@ -15,23 +15,22 @@ from landfall.functions.text import clean_text
 
 # (full-match guard, Spark datetime pattern) in the order they are tried:
 # year-month-day with dashes, year/month/day with slashes,
-# month/day/year with slashes, day-month-year with dashes.
+# month/day/year with slashes, day-month-year with dashes.  Years are four
+# digits from 0001; year 0000 is refused by the guard.
 DATE_LAYOUTS = (
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
-    (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", "d-M-yyyy"),
+    (r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
+    (r"^(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$", "M/d/yyyy"),
+    (r"^[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}$", "d-M-yyyy"),
 )
 
 
 def parse_date_text(c: Column | str) -> Column:
     """Parse already-trimmed text into a DateType value, or NULL."""
     v = as_col(c)
-    parsed = F.coalesce(
+    return F.coalesce(
         *[F.when(v.rlike(guard), F.try_to_date(v, fmt)) for guard, fmt in DATE_LAYOUTS]
     )
-    # Year 0 is not a calendar year.
-    return F.when(F.year(parsed) >= 1, parsed)
 
 
 def standardize_date(c: Column | str) -> Column:

@@ -21,13 +21,22 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _INF = float("inf")
 
 
-def parse_number_text(c: Column | str) -> Column:
-    """Already-trimmed text to a finite double, or NULL."""
+def read_decimal(c: Column | str) -> Column:
+    """Already-trimmed decimal text to the nearest double (may overflow to infinity)."""
     v = as_col(c)
-    d = F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
+    return F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
+
+
+def finite(d: Column) -> Column:
+    """The double itself when finite, else NULL."""
     return F.when(F.abs(d) < F.lit(_INF), d)
 
 
+def parse_number_text(c: Column | str) -> Column:
+    """Already-trimmed text to a finite double, or NULL."""
+    return finite(read_decimal(c))
+
+
 def coerce_number(c: Column | str) -> Column:
     """Trim, then read as a finite double; anything unparseable is NULL."""
     return parse_number_text(clean_text(c))

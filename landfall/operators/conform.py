@@ -25,8 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import clean_text
+from landfall.functions.staged import Output, staged_select
 from landfall.operators.keys import join_unique, number_densely, range_bucket
 from landfall.sources.extracts import distinct_records
+from landfall.sources.store import ensure_checkpoint_dir
 from landfall.specs import RECORD_NO, SOURCE_FILE, Entity
 
 # Hidden lineage columns carried next to a conformed row.
@@ -67,17 +69,19 @@ def cleanse_fields(df: DataFrame, entity: Entity, prefix: str = "") -> DataFrame
     """Apply the entity's cleansers to raw columns (optionally inside a struct).
 
     Keeps any columns starting with ``_`` that are not the struct itself.
+    Raw values are trimmed once and parsed once (see
+    :mod:`landfall.functions.staged`); derived fields follow.
     """
     keep = [c for c in df.columns if c.startswith("_") and c != prefix.rstrip(".")]
-    base = [
-        f.cleanse(F.col(prefix + f.source_column)).cast(f.dtype).alias(f.name)
+    outputs = [
+        Output(f.name, f.source_column, f.parse, f.finish, f.dtype)
         for f in entity.fields
         if not f.derived
     ]
-    out = df.select(*keep, *base)
-    for f in entity.fields:
-        if f.derived:
-            out = out.withColumn(f.name, f.cleanse(None).cast(f.dtype))
+    out = staged_select(df, keep, outputs, prefix)
+    derived = [f for f in entity.fields if f.derived]
+    if derived:
+        out = out.select("*", *[f.parse(None).cast(f.dtype).alias(f.name) for f in derived])
     return out
 
 
@@ -108,11 +112,16 @@ class Conformed:
         return self.rows.select(*self.entity.target_columns)
 
 
-def conform(records: DataFrame, entity: Entity, loaded_at: object) -> Conformed:
+def conform(
+    records: DataFrame, entity: Entity, loaded_at: object, checkpoint: bool = True
+) -> Conformed:
     """Build the conformed table of an entity from its raw or staged records.
 
     ``records`` carries ``source_file``, ``record_no`` and the entity's
-    source columns; identical copies may be present.
+    source columns; identical copies may be present.  With ``checkpoint``
+    the one-row-per-key result of deduplication is checkpointed before
+    numbering, because numbering reads it twice (bucket counts and rows);
+    otherwise the deduplication would run twice.
     """
     loadable, rejects = split_rejects(records, entity)
     latest = latest_per_key(loadable, entity)
@@ -124,6 +133,9 @@ def conform(records: DataFrame, entity: Entity, loaded_at: object) -> Conformed:
         F.col("_first.record_no").alias(FIRST_ROW),
     )
     cleansed = cleanse_fields(flat, entity, prefix="_last.")
+    if checkpoint:
+        ensure_checkpoint_dir(cleansed.sparkSession)
+        cleansed = cleansed.checkpoint(eager=True)
     numbered = assign_surrogate_keys(cleansed, entity.surrogate_key)
     rows = numbered.select(
         entity.surrogate_key,

@@ -26,15 +26,19 @@ LINEAGE = (SOURCE_FILE, RECORD_NO, EXTRACTED_AT)
 class Field:
     """One column of a conformed table: where it comes from and how it is cleansed.
 
-    A plain field applies ``cleanse`` to its raw source column.  A derived
-    field (``derived=True``) is computed by ``cleanse(None)`` from the other,
-    already cleansed columns of the same row.
+    Cleansing runs in stages, each a separate projection, so that every raw
+    value is trimmed once and every parse runs once: ``parse`` reads the
+    trimmed text of the source column; ``finish`` (optional) post-processes
+    the parsed value (finite checks, truncation, defaults).  A derived
+    field (``derived=True``) is computed by ``parse(None)`` from the other,
+    finished columns of the same row.
     """
 
     name: str
     dtype: DataType
-    cleanse: Callable[[Column | None], Column]
+    parse: Callable[[Column | None], Column]
     source: str | None = None
+    finish: Callable[[Column], Column] | None = None
     derived: bool = False
 
     @property
