@@ -67,12 +67,16 @@ def long_values(records: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def value_counts(extracts: list[tuple[Entity, DataFrame]]) -> DataFrame:
+def value_counts(
+    extracts: list[tuple[Entity, DataFrame]], distinct: bool = False
+) -> DataFrame:
     """(entity, column, value, n): records per trimmed value, NULL included.
 
-    ``extracts`` holds raw tables; identical landed copies count once.
+    ``extracts`` holds raw tables, whose identical landed copies count once;
+    with ``distinct=True`` the tables already hold one row per record (as
+    staging does) and are not de-copied again.
     """
-    parts = [long_values(distinct_records(df), e) for e, df in extracts]
+    parts = [long_values(df if distinct else distinct_records(df), e) for e, df in extracts]
     allv = parts[0]
     for p in parts[1:]:
         allv = allv.unionByName(p)
@@ -129,9 +133,13 @@ def profile_from_counts(counts: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def profile(spark: SparkSession, extracts: list[tuple[Entity, DataFrame]]) -> DataFrame:
+def profile(
+    spark: SparkSession, extracts: list[tuple[Entity, DataFrame]], distinct: bool = False
+) -> DataFrame:
     """Profile raw extracts; the result keeps hidden ordering columns ``_eo``, ``_co``."""
-    return profile_from_counts(value_counts(extracts), column_list(spark, [e for e, _ in extracts]))
+    return profile_from_counts(
+        value_counts(extracts, distinct), column_list(spark, [e for e, _ in extracts])
+    )
 
 
 def ordered_profile(prof: DataFrame) -> DataFrame:

@@ -112,9 +112,12 @@ def cutover_summary(
     log: DataFrame,
     row_counts: DataFrame,
     fact: DataFrame,
-    customers: DataFrame,
+    orphans: DataFrame,
 ) -> DataFrame:
-    """The GO / NO-GO summary as (section, item, metric, value) text rows."""
+    """The GO / NO-GO summary as (section, item, metric, value) text rows.
+
+    ``orphans`` is a one-row frame with column ``orphan_orders``.
+    """
     sev = log.agg(
         F.count_if(F.col("severity") == "ERROR").alias("e"),
         F.count_if(F.col("severity") == "WARN").alias("w"),
@@ -151,7 +154,7 @@ def cutover_summary(
             )
         )
     )
-    orphan_part = orphan_count(fact, customers).select(
+    orphan_part = orphans.select(
         F.inline(F.array(summary_rows("orphans", "orders", "orphan_orders", F.col("orphan_orders"))))
     )
     rules_part = log.groupBy("rule_id").agg(F.count(F.lit(1)).alias("hits")).select(

@@ -34,7 +34,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from landfall.catalog import CUSTOMERS, ENTITIES, ORDERS
+from landfall.catalog import ENTITIES, ORDERS
 from landfall.operators import profile as prof
 from landfall.operators import reconcile as rec
 from landfall.operators import rules as rl
@@ -218,10 +218,22 @@ class Migration:
                 .agg(F.count(F.lit(1)).alias("n"))
                 .collect()
             }
+            layer_counts = None
             for e in ENTITIES:
-                staged = self.stage(e).count()
-                target = self.conform(e).count()
-                skipped = self.rejects(e).count()
+                for kind, df in (
+                    ("staged", self.stage(e)),
+                    ("target", self.conform(e)),
+                    ("skipped", self.rejects(e)),
+                ):
+                    c = df.agg(F.count(F.lit(1)).alias("n")).select(
+                        F.lit(f"{e.name}/{kind}").alias("k"), "n"
+                    )
+                    layer_counts = c if layer_counts is None else layer_counts.unionByName(c)
+            counts = {r["k"]: r["n"] for r in layer_counts.collect()}
+            for e in ENTITIES:
+                staged = counts[f"{e.name}/staged"]
+                target = counts[f"{e.name}/target"]
+                skipped = counts[f"{e.name}/skipped"]
                 rows += [
                     ("profile", e.name, "source_rows", float(staged)),
                     ("load_staging", e.name, "rows_loaded", float(staged)),
@@ -235,12 +247,16 @@ class Migration:
         return self._layer("run_log", build)
 
     def profile_report(self) -> DataFrame:
-        """Profile the raw extracts and write the CSV report (one small file)."""
+        """Profile the extracts and write the CSV report (one small file).
+
+        The profile reads the staging layers: they hold every record once,
+        untouched, so no second de-copying pass over the raw tables is needed.
+        """
         path = self.store.path("reports/profile")
         if not self._text_layer_done("reports_profile"):
             self.store.set_marker("reports_profile", {"state": "writing", "token": self.token})
-            extracts = [(e, self.raw(e)) for e in ENTITIES]
-            p = prof.ordered_profile(prof.profile(self.spark, extracts))
+            extracts = [(e, self.stage(e)) for e in ENTITIES]
+            p = prof.ordered_profile(prof.profile(self.spark, extracts, distinct=True))
             write_report_csv(p.coalesce(1), path)
             self.store.set_marker("reports_profile", {"state": "done", "token": self.token})
         return read_report_csv(self.spark, path, PROFILE_SCHEMA)
@@ -280,18 +296,20 @@ class Migration:
         )
 
     def summary(self) -> DataFrame:
-        return rec.cutover_summary(
-            self.validate(),
-            self.row_counts(),
-            self.conform(ORDERS),
-            self.conform(CUSTOMERS),
-        )
+        """The cutover summary from the written layers.
+
+        Orphan orders are the O-FK-01 exceptions of the log, which flag
+        exactly the fact rows whose customer is missing from the dimension.
+        """
+        log = self.validate()
+        orphans = log.agg(F.count_if(F.col("rule_id") == "O-FK-01").alias("orphan_orders"))
+        return rec.cutover_summary(log, self.row_counts(), self.conform(ORDERS), orphans)
 
     def run(self) -> DataFrame:
         """Every step in order; returns the cutover summary."""
-        self.profile_report()
         for e in ENTITIES:
             self.stage(e)
+        self.profile_report()
         for e in ENTITIES:
             self.conform(e)
         self.validate()
