@@ -335,3 +335,103 @@ def order_stream_exceptions_sql(rule_ids: list[str]) -> str:
     """Key rejects of orders plus the given order rules, as one query."""
     parts = [_key_rule_select(ORDERS)] + [_rule_select(r) for r in rule_ids]
     return q.with_ctes(" UNION ALL ".join(parts))
+
+
+_SURROGATE = {"dim_customers": "customer_key", "dim_products": "product_key", "fact_orders": "order_key"}
+_ORDINAL = {e.name: e.ordinal for e in ENTITIES}
+
+
+def _ordered_rule_select(rule_id: str) -> str:
+    """A rule's exceptions with the columns that order the log."""
+    for rid, table, *_rest, seq in _ROW_RULES:
+        if rid == rule_id:
+            body = _rule_select(rule_id)
+            ent = {"dim_customers": "customers", "dim_products": "products", "fact_orders": "orders"}[table]
+            return body.replace(
+                " FROM ",
+                f", 1 AS _ph, {_ORDINAL[ent]} AS _en, '' AS _o1, {_SURROGATE[table]} AS _o2, "
+                f"{seq} AS _o3, _win_file AS _src_file FROM ",
+                1,
+            )
+    raise KeyError(rule_id)
+
+
+def _ordered_key_rule_select(e: Entity) -> str:
+    return _key_rule_select(e).replace(
+        " FROM (SELECT DISTINCT",
+        f", 0 AS _ph, {e.ordinal} AS _en, source_file AS _o1, record_no AS _o2, 0 AS _o3, "
+        f"source_file AS _src_file FROM (SELECT DISTINCT",
+        1,
+    )
+
+
+_ORDERED_EXCEPTIONS = " UNION ALL ".join(
+    [_ordered_key_rule_select(e) for e in ENTITIES]
+    + [_ordered_rule_select(rid) for rid, *_ in _ROW_RULES]
+)
+
+EXCEPTION_LOG_SQL = q.with_ctes(
+    f"""SELECT row_number() OVER (ORDER BY _ph, _en, _o1, _o2, _o3) AS exception_id,
+  entity, natural_key, source_row, rule_id, severity, field, bad_value, message
+FROM ({_ORDERED_EXCEPTIONS})"""
+)
+
+EXCEPTIONS_BY_SOURCE_FILE_SQL = q.with_ctes(
+    f"""SELECT _src_file AS source_file, rule_id, any_value(entity) AS entity,
+  any_value(severity) AS severity, count(*) AS exceptions
+FROM ({_ORDERED_EXCEPTIONS}) GROUP BY _src_file, rule_id"""
+)
+
+EXPORT_EXCEPTION_REPORT_SQL = q.with_ctes(
+    f"""SELECT entity, natural_key, source_row, rule_id, severity, field, bad_value, message
+FROM ({_ORDERED_EXCEPTIONS})"""
+)
+
+_COUNTS = """
+  SELECT 'customers' AS entity, (SELECT count(*) FROM c_rec) AS staged,
+    (SELECT count(*) FROM dim_customers) AS target,
+    (SELECT count(*) FROM c_rec WHERE {c} IS NULL) AS skipped
+  UNION ALL SELECT 'products', (SELECT count(*) FROM p_rec), (SELECT count(*) FROM dim_products),
+    (SELECT count(*) FROM p_rec WHERE {p} IS NULL)
+  UNION ALL SELECT 'orders', (SELECT count(*) FROM o_rec), (SELECT count(*) FROM fact_orders),
+    (SELECT count(*) FROM o_rec WHERE NOT ({o}))"""
+
+_COUNTS_SQL = _COUNTS.format(
+    c=q.clean("customer_id"),
+    p=q.clean("product_id"),
+    o=f"{q.clean('order_id')} IS NOT NULL AND {q.clean('customer_id')} IS NOT NULL "
+    f"AND {q.clean('product_id')} IS NOT NULL",
+)
+
+RUN_AUDIT_LOG_SQL = q.with_more_ctes(
+    f"""n AS ({_COUNTS_SQL}),
+x AS ({_ALL_EXCEPTIONS}),
+v AS (SELECT entity, count(*) AS k FROM x
+      WHERE rule_id NOT IN ('C-PK-01','P-PK-01','O-PK-01') GROUP BY entity)""",
+    """SELECT 'profile' AS step, n.entity, 'source_rows' AS metric, CAST(staged AS DOUBLE) AS value FROM n
+UNION ALL SELECT 'load_staging', n.entity, 'rows_loaded', CAST(staged AS DOUBLE) FROM n
+UNION ALL SELECT 'transform', n.entity, 'target_rows', CAST(target AS DOUBLE) FROM n
+UNION ALL SELECT 'transform', n.entity, 'skipped_rows', CAST(skipped AS DOUBLE) FROM n
+UNION ALL SELECT 'validate', n.entity, 'exceptions', CAST(coalesce(v.k, 0) AS DOUBLE)
+  FROM n LEFT JOIN v USING (entity)""",
+)
+
+MIGRATION_CUTOVER_RUN_SQL = q.with_more_ctes(
+    f"""n AS ({_COUNTS_SQL}),
+x AS ({_ALL_EXCEPTIONS})""",
+    """SELECT 'verdict' AS section, 'cutover' AS item, 'verdict' AS metric,
+  CASE WHEN count(*) FILTER (WHERE severity = 'ERROR') = 0 THEN 'GO' ELSE 'NO-GO' END AS value FROM x
+UNION ALL SELECT 'severity', 'ERROR', 'count', CAST(count(*) FILTER (WHERE severity = 'ERROR') AS VARCHAR) FROM x
+UNION ALL SELECT 'severity', 'WARN', 'count', CAST(count(*) FILTER (WHERE severity = 'WARN') AS VARCHAR) FROM x
+UNION ALL SELECT 'row_counts', entity, 'staging_rows', CAST(staged AS VARCHAR) FROM n
+UNION ALL SELECT 'row_counts', entity, 'target_rows', CAST(target AS VARCHAR) FROM n
+UNION ALL SELECT 'row_counts', entity, 'delta', CAST(staged - target AS VARCHAR) FROM n
+UNION ALL SELECT 'row_counts', entity, 'note',
+  CASE WHEN staged = target THEN 'balanced' ELSE 'dedup + rejected records' END FROM n
+UNION ALL SELECT 'control_total', 'orders', 'completed_net_revenue',
+  CAST(coalesce(sum(CAST(net_amount AS DECIMAL(20,2))), 0)::DECIMAL(20,2) AS VARCHAR)
+  FROM fact_orders WHERE status = 'COMPLETED'
+UNION ALL SELECT 'orphans', 'orders', 'orphan_orders', CAST(count(*) AS VARCHAR)
+  FROM fact_orders WHERE customer_id NOT IN (SELECT customer_id FROM dim_customers)
+UNION ALL SELECT 'rules', rule_id, 'hits', CAST(count(*) AS VARCHAR) FROM x GROUP BY rule_id""",
+)
