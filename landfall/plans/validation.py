@@ -193,6 +193,24 @@ def rule_order_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return rule_violations(spark, base_dir, "O-DATE-01")
 
 
+def exceptions_by_extract_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Defect trend: exceptions per extract date (from the file name) and severity.
+
+    Each exception is dated by the file of the record behind it, so data
+    owners can see whether a feed's quality improves from one extract to
+    the next.
+    """
+    from landfall.plans.migration import Migration
+    from landfall.sources.extracts import file_date
+    from landfall.sources.store import workspace
+
+    m = Migration(spark, base_dir, workspace(spark, "exceptions_by_extract_date"))
+    log = m.validate()
+    return log.groupBy(
+        file_date(F.col("_src_file")).alias("extract_date"), "entity", "severity"
+    ).agg(F.count(F.lit(1)).alias("exceptions"))
+
+
 # -- reference SQL ---------------------------------------------------------
 
 
@@ -435,3 +453,9 @@ UNION ALL SELECT 'orphans', 'orders', 'orphan_orders', CAST(count(*) AS VARCHAR)
   FROM fact_orders WHERE customer_id NOT IN (SELECT customer_id FROM dim_customers)
 UNION ALL SELECT 'rules', rule_id, 'hits', CAST(count(*) AS VARCHAR) FROM x GROUP BY rule_id""",
 )
+
+EXCEPTIONS_BY_EXTRACT_DATE_SQL = q.with_ctes(
+    f"""SELECT try_strptime(regexp_extract(_src_file, '([0-9]{{8}})', 1), '%Y%m%d')::DATE AS extract_date,
+  entity, severity, count(*) AS exceptions
+FROM ({_ORDERED_EXCEPTIONS}) GROUP BY 1, 2, 3"""
+)
