@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landfall.catalog import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
 from landfall.functions import clean_text
 from landfall.operators import rules as rl
+from landfall.operators.keys import range_bucket
 from landfall.operators.conform import (
     FIRST_FILE,
     FIRST_ROW,
@@ -211,53 +212,65 @@ def key_case_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every change of each customer across extract files as numbered versions.
 
-    Records of a customer are walked in record order with ``lag``; a record
-    opens a version when any cleansed attribute differs from the previous
-    record's.  The window is partitioned by customer id, so one customer's
-    history is one sorted run; only opening records are kept.
+    A record opens a version when it is the customer's first or when any
+    cleansed attribute differs from the previous record's (NULL equals
+    NULL).  The walk never puts all records of one customer in one task:
+    records are grouped by (customer, file, block of 2**20 record numbers);
+    each record is compared with its predecessor inside its block, and the
+    first record of a block with the last record of the customer's previous
+    block, found on a one-row-per-block summary.  Versions are numbered the
+    same way: counts per block, running sums per customer on the summary,
+    then row numbers within each block.
     """
-    loadable, _ = split_rejects(read_extract(spark, base_dir, CUSTOMERS), CUSTOMERS)
-    recs = distinct_records(loadable).select(
-        SOURCE_FILE, RECORD_NO, *CUSTOMERS.source_columns
-    )
+    e = CUSTOMERS
+    key = e.key
+    loadable, _ = split_rejects(read_extract(spark, base_dir, e), e)
+    recs = distinct_records(loadable).select(SOURCE_FILE, RECORD_NO, *e.source_columns)
     cleansed = cleanse_fields(
-        recs.withColumnRenamed(SOURCE_FILE, "_sf").withColumnRenamed(RECORD_NO, "_rn"),
-        CUSTOMERS,
+        recs.withColumnRenamed(SOURCE_FILE, "_sf").withColumnRenamed(RECORD_NO, "_rn"), e
     )
-    attrs = [f.name for f in CUSTOMERS.fields if f.name != CUSTOMERS.key]
-    w = Window.partitionBy(CUSTOMERS.key).orderBy("_sf", "_rn")
-    prev = cleansed.select(
-        "*",
-        F.row_number().over(w).alias("_pos"),
-        *[F.lag(F.col(a)).over(w).alias(f"_p_{a}") for a in attrs],
+    attrs = [f.name for f in e.fields if f.name != key]
+    block = [key, "_sf", "_rb"]
+    x = cleansed.select(
+        key, "_sf", "_rn", range_bucket("_rn").alias("_rb"),
+        F.struct(*[F.col(a) for a in attrs]).alias("_cur"),
     )
-    changed = F.array_compact(
-        F.array(
-            *[F.when(~F.col(a).eqNullSafe(F.col(f"_p_{a}")), F.lit(a)) for a in attrs]
-        )
+    in_block = Window.partitionBy(*block).orderBy("_rn")
+    x = x.withColumn("_lag", F.lag("_cur").over(in_block))
+    blocks = x.groupBy(*block).agg(F.max_by("_cur", "_rn").alias("_last"))
+    per_key = Window.partitionBy(key).orderBy("_sf", "_rb")
+    bounds = blocks.select(*block, F.lag("_last").over(per_key).alias("_prev_block"))
+    walked = x.join(bounds, block)
+    prev = F.coalesce(F.col("_lag"), F.col("_prev_block"))
+    diff = F.array_compact(
+        F.array(*[F.when(~F.col("_cur")[a].eqNullSafe(prev[a]), F.lit(a)) for a in attrs])
     )
-    opens = prev.select(
-        CUSTOMERS.key,
-        "_sf",
+    opens = walked.select(
+        *block,
         "_rn",
-        F.when(F.col("_pos") == 1, F.array().cast("array<string>"))
-        .otherwise(changed)
-        .alias("changed_columns"),
-        "_pos",
-    ).where((F.col("_pos") == 1) | (F.size("changed_columns") > 0))
-    wv = Window.partitionBy(CUSTOMERS.key).orderBy("_sf", "_rn")
-    numbered = opens.select(
-        "*",
-        F.row_number().over(wv).cast("int").alias("version"),
-        F.count(F.lit(1)).over(Window.partitionBy(CUSTOMERS.key)).alias("_nv"),
+        F.when(prev.isNull(), F.array().cast("array<string>")).otherwise(diff).alias(
+            "changed_columns"
+        ),
+        prev.isNull().alias("_first"),
+    ).where(F.col("_first") | (F.size("changed_columns") > 0))
+    counts = opens.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+    before = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *block,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        F.sum("_n").over(Window.partitionBy(key)).alias("_total"),
+    )
+    numbered = opens.join(offsets, block).withColumn(
+        "version",
+        (F.col("_off") + F.row_number().over(Window.partitionBy(*block).orderBy("_rn"))).cast("int"),
     )
     return numbered.select(
-        "customer_id",
+        key,
         "version",
         F.col("_sf").alias("source_file"),
         F.col("_rn").alias("record_no"),
         "changed_columns",
-        (F.col("version") == F.col("_nv")).alias("is_current"),
+        (F.col("version") == F.col("_total")).alias("is_current"),
     )
 
 
