@@ -149,16 +149,21 @@ def impute_credit_limits(known: DataFrame, targets: DataFrame) -> DataFrame:
 
     The model is a hierarchy of medians learned from ``known``: per
     (segment, country), then per segment, then overall; the most specific
-    level with at least ``MIN_SUPPORT`` customers is used.  The group tables
-    have one row per segment and country, so they are small.
+    level with at least ``MIN_SUPPORT`` customers is used.  Medians come
+    from a mergeable quantile sketch, so a group as large as the whole table
+    still aggregates in bounded memory; the group tables have one row per
+    segment and country.
     """
+    def median(c: str) -> F.Column:
+        return F.percentile_approx(c, 0.5, QUANTILE_ACCURACY)
+
     by_both = known.groupBy("segment", "country").agg(
-        F.percentile("credit_limit", 0.5).alias("_m2"), F.count(F.lit(1)).alias("_n2")
+        median("credit_limit").alias("_m2"), F.count(F.lit(1)).alias("_n2")
     )
     by_seg = known.groupBy("segment").agg(
-        F.percentile("credit_limit", 0.5).alias("_m1"), F.count(F.lit(1)).alias("_n1")
+        median("credit_limit").alias("_m1"), F.count(F.lit(1)).alias("_n1")
     )
-    m0, n0 = known.agg(F.percentile("credit_limit", 0.5), F.count(F.lit(1))).first()
+    m0, n0 = known.agg(median("credit_limit"), F.count(F.lit(1))).first()
     j = (
         targets.join(by_both, ["segment", "country"], "left")
         .join(by_seg, ["segment"], "left")
