@@ -28,7 +28,7 @@ from landfall.functions import clean_text
 from landfall.functions.staged import Output, staged_select
 from landfall.operators.keys import join_unique, number_densely, range_bucket
 from landfall.sources.extracts import distinct_records
-from landfall.sources.store import ensure_checkpoint_dir
+from landfall.sources.store import materialize
 from landfall.specs import RECORD_NO, SOURCE_FILE, Entity
 
 # Hidden lineage columns carried next to a conformed row.
@@ -119,9 +119,9 @@ def conform(
 
     ``records`` carries ``source_file``, ``record_no`` and the entity's
     source columns; identical copies may be present.  With ``checkpoint``
-    the one-row-per-key result of deduplication is checkpointed before
-    numbering, because numbering reads it twice (bucket counts and rows);
-    otherwise the deduplication would run twice.
+    the one-row-per-key result of deduplication is stored before numbering,
+    because numbering reads it twice (bucket counts and rows); otherwise the
+    deduplication would run twice.
     """
     loadable, rejects = split_rejects(records, entity)
     latest = latest_per_key(loadable, entity)
@@ -134,8 +134,7 @@ def conform(
     )
     cleansed = cleanse_fields(flat, entity, prefix="_last.")
     if checkpoint:
-        ensure_checkpoint_dir(cleansed.sparkSession)
-        cleansed = cleansed.checkpoint(eager=True)
+        cleansed = materialize(cleansed)
     numbered = assign_surrogate_keys(cleansed, entity.surrogate_key)
     rows = numbered.select(
         entity.surrogate_key,

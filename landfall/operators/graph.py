@@ -6,7 +6,7 @@ pairs, so edges grow linearly with rows.  Components are found by min-label
 propagation with pointer jumping: each round every node takes the smallest
 label among itself and its neighbours, then the label of its label.  Hub
 nodes of large groups are joined through :func:`join_unique`, which
-broadcasts the few hot keys, and every round is checkpointed so that a lost
+broadcasts the few hot keys, and every round is written out so that a lost
 executor never replays the whole iteration.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.keys import join_unique
-from landfall.sources.store import ensure_checkpoint_dir
+from landfall.sources.store import materialize
 
 MAX_ROUNDS = 64
 
@@ -31,13 +31,14 @@ def star_edges(rows: DataFrame, node: str, attr: str) -> DataFrame:
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """(node, component): the component is the smallest node id it is connected to."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).distinct()
-    labels = labels.checkpoint()
+    both = materialize(
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .distinct()
+    )
+    labels = materialize(
+        nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).distinct()
+    )
     for _ in range(MAX_ROUNDS):
         lab = labels.select(F.col("id").alias("_lid"), F.col("label").alias("_nl"))
         nb = join_unique(both, "dst", lab, "_lid").groupBy("src").agg(F.min("_nl").alias("_cand"))
@@ -45,9 +46,11 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
             "id", F.least(F.col("label"), F.coalesce(F.col("_cand"), F.col("label"))).alias("label")
         )
         hop = step.select(F.col("id").alias("_hid"), F.col("label").alias("_hl"))
-        jumped = join_unique(step, "label", hop, "_hid").select(
-            "id", F.least(F.col("label"), F.col("_hl")).alias("label")
-        ).checkpoint()
+        jumped = materialize(
+            join_unique(step, "label", hop, "_hid").select(
+                "id", F.least(F.col("label"), F.col("_hl")).alias("label")
+            )
+        )
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "id")
             .where(F.col("label") != F.col("_old"))

@@ -12,8 +12,8 @@ from scratch:
 * keys new to the table get surrogate keys above the current maximum, in
   order of first appearance within the batch; stored keys never change.
 
-The merged buckets are checkpointed before they overwrite the buckets they
-were read from, which also cuts the lineage between batches.
+The merged buckets are stored before they overwrite the buckets they were
+read from, which also cuts the lineage between batches.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from landfall.operators.conform import (
     latest_per_key,
     split_rejects,
 )
-from landfall.sources.store import LayerStore, ensure_checkpoint_dir
+from landfall.sources.store import LayerStore, materialize
 from landfall.specs import Entity
 
 BUCKET = "_bucket"
@@ -159,8 +159,7 @@ class CurrentTable:
         out = keep.unionByName(fresh.select(*keep.columns)).withColumn(
             BUCKET, self.bucket_of(e.key)
         )
-        ensure_checkpoint_dir(self.spark)
-        out = out.select(*self._columns(), BUCKET).checkpoint(eager=True)
+        out = materialize(out.select(*self._columns(), BUCKET))
         new_max = max(base, int(out.agg(F.max(e.surrogate_key)).first()[0] or 0))
         self.store.set_marker(self.name, {"state": "writing", "max_key": base})
         (

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.sources.store import ensure_checkpoint_dir
+from landfall.sources.store import materialize
 
 # Rows per bucket when a bucket is a range of record numbers or keys.
 BUCKET_BITS = 20
@@ -86,9 +86,8 @@ def mark_known(
     used only when the misses are too many to broadcast.
     """
     misses = _misses(df, column, ref_keys, ref_col).withColumn("_mk_miss", F.lit(True))
-    # The misses are sized and then joined; checkpoint them so they are computed once.
-    ensure_checkpoint_dir(df.sparkSession)
-    misses = misses.checkpoint(eager=True)
+    # The misses are sized and then joined; store them so they are computed once.
+    misses = materialize(misses)
     small = misses.limit(broadcast_limit + 1).count() <= broadcast_limit
     if small:
         joined = df.join(F.broadcast(misses), F.col(column) == F.col("_mk"), "left")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landfall.functions import clean_text
 from landfall.functions.render import value_text
 from landfall.operators.keys import mark_known, number_densely, range_bucket
-from landfall.sources.store import ensure_checkpoint_dir
+from landfall.sources.store import materialize
 from landfall.specs import RECORD_NO, SOURCE_FILE, Entity, RuleScope
 
 EXCEPTION_COLUMNS = (
@@ -184,9 +184,8 @@ def exception_log(
     allx = parts[0]
     for p in parts[1:]:
         allx = allx.unionByName(p)
-    # Numbering reads its input twice; checkpoint it so the rule joins run once.
-    ensure_checkpoint_dir(allx.sparkSession)
-    allx = allx.checkpoint(eager=True)
+    # Numbering reads its input twice; store it so the rule joins run once.
+    allx = materialize(allx)
     numbered = number_densely(
         allx,
         "exception_id",

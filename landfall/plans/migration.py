@@ -246,17 +246,22 @@ class Migration:
 
         return self._layer("run_log", build)
 
-    def profile_report(self) -> DataFrame:
+    def profile_report(self, from_staging: bool = True) -> DataFrame:
         """Profile the extracts and write the CSV report (one small file).
 
-        The profile reads the staging layers: they hold every record once,
-        untouched, so no second de-copying pass over the raw tables is needed.
+        Within a run the profile reads the staging layers: they hold every
+        record once, untouched, so no second de-copying pass over the raw
+        tables is needed.  On its own (``from_staging=False``) it reads the
+        raw tables and de-copies them itself, writing nothing but the report.
         """
         path = self.store.path("reports/profile")
         if not self._text_layer_done("reports_profile"):
             self.store.set_marker("reports_profile", {"state": "writing", "token": self.token})
-            extracts = [(e, self.stage(e)) for e in ENTITIES]
-            p = prof.ordered_profile(prof.profile(self.spark, extracts, distinct=True))
+            if from_staging:
+                extracts = [(e, self.stage(e)) for e in ENTITIES]
+            else:
+                extracts = [(e, self.raw(e)) for e in ENTITIES]
+            p = prof.ordered_profile(prof.profile(self.spark, extracts, distinct=from_staging))
             write_report_csv(p.coalesce(1), path)
             self.store.set_marker("reports_profile", {"state": "done", "token": self.token})
         return read_report_csv(self.spark, path, PROFILE_SCHEMA)
@@ -375,5 +380,5 @@ def profile_source_extracts(
 ) -> DataFrame:
     """Profile all three raw extracts; write and return the CSV report."""
     out = out_dir or workspace(spark, "profile_source_extracts")
-    return Migration(spark, base_dir, out).profile_report()
+    return Migration(spark, base_dir, out).profile_report(from_staging=False)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Used where a plan would otherwise be computed twice (read by two
+    branches) or where lineage must be cut; unlike an eager RDD checkpoint,
+    the rows are computed once and stored columnar.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/landfall/_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def workspace(spark: SparkSession, job: str, input_dir: str | None = None) -> str:
     """Default output folder for a job: under the cluster's checkpoint folder.
 
