@@ -417,3 +417,35 @@ WHERE f.order_date IS NOT NULL
   AND date_diff('day', f.order_date,
     strptime(regexp_extract(w._ff, '([0-9]{8})', 1), '%Y%m%d')::DATE) > 7"""
 )
+
+
+def _cut(table: str, cut: str) -> str:
+    return (
+        f"(SELECT * FROM {table} WHERE try_strptime(regexp_extract(source_file, "
+        f"'([0-9]{{8}})', 1), '%Y%m%d')::DATE <= DATE '{cut}')"
+    )
+
+
+def _delta_select(entity: str, t1: str, t2: str, key: str, cols: list[str]) -> str:
+    differs = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in cols)
+    return f"""SELECT '{entity}' AS entity,
+  count(*) FILTER (WHERE a.{key} IS NULL) AS inserted,
+  count(*) FILTER (WHERE a.{key} IS NOT NULL AND b.{key} IS NOT NULL AND ({differs})) AS updated,
+  count(*) FILTER (WHERE a.{key} IS NOT NULL AND b.{key} IS NOT NULL AND NOT ({differs})) AS unchanged,
+  count(*) FILTER (WHERE b.{key} IS NULL) AS removed
+FROM {t1} a FULL OUTER JOIN {t2} b ON a.{key} = b.{key}"""
+
+
+REHEARSAL_DELTA_COUNTS_SQL = "WITH " + ",".join(
+    [
+        q.customers_cte("c1", _cut("raw_customers", "2024-06-30"), "r1_customers"),
+        q.customers_cte("c2", _cut("raw_customers", "2024-12-31"), "r2_customers"),
+        q.products_cte("p1", _cut("raw_products", "2024-06-30"), "r1_products"),
+        q.products_cte("p2", _cut("raw_products", "2024-12-31"), "r2_products"),
+        q.orders_cte("o1", _cut("raw_orders", "2024-06-30"), "r1_orders"),
+        q.orders_cte("o2", _cut("raw_orders", "2024-12-31"), "r2_orders"),
+    ]
+) + "\n" + " UNION ALL ".join(
+    _delta_select(e.name, f"r1_{e.name}", f"r2_{e.name}", e.key, [f.name for f in e.fields])
+    for e in ENTITIES
+)

@@ -115,47 +115,54 @@ def _keep_last_cte(name: str, table: str, key: str, ok: str) -> str:
   FROM {name}_pos l JOIN {name}_first f USING (_key) WHERE l._rn = 1)"""
 
 
-CUSTOMERS_CTE = _keep_last_cte(
-    "c", "raw_customers", "customer_id", f"{clean('customer_id')} IS NOT NULL"
-) + f""",
-dim_customers AS (
+def customers_cte(n: str = "c", source: str = "raw_customers", out: str = "dim_customers") -> str:
+    return _keep_last_cte(n, source, "customer_id", f"{clean('customer_id')} IS NOT NULL") + f""",
+{out} AS (
   SELECT _sk AS customer_key, _key AS customer_id, {clean('first_name')} AS first_name,
     {clean('last_name')} AS last_name, lower({clean('email')}) AS email,
     {clean('phone')} AS phone, {country('country')} AS country,
     {date('signup_date')} AS signup_date, {segment('segment')} AS segment,
     {num('credit_limit')} AS credit_limit, source_file AS _win_file, record_no AS _win_row
-  FROM c_win)"""
+  FROM {n}_win)"""
 
-PRODUCTS_CTE = _keep_last_cte(
-    "p", "raw_products", "product_id", f"{clean('product_id')} IS NOT NULL"
-) + f""",
-dim_products AS (
+
+def products_cte(n: str = "p", source: str = "raw_products", out: str = "dim_products") -> str:
+    return _keep_last_cte(n, source, "product_id", f"{clean('product_id')} IS NOT NULL") + f""",
+{out} AS (
   SELECT _sk AS product_key, _key AS product_id, {clean('product_name')} AS product_name,
     {clean('category')} AS category, {num('unit_price')} AS unit_price,
     upper({clean('currency')}) AS currency, {flag('active')} AS active,
     {date('launch_date')} AS launch_date, source_file AS _win_file, record_no AS _win_row
-  FROM p_win)"""
+  FROM {n}_win)"""
+
 
 _ORDER_KEYS_OK = (
     f"{clean('order_id')} IS NOT NULL AND {clean('customer_id')} IS NOT NULL "
     f"AND {clean('product_id')} IS NOT NULL"
 )
 
-ORDERS_CTE = _keep_last_cte("o", "raw_orders", "order_id", _ORDER_KEYS_OK) + f""",
-o_typed AS (
+
+def orders_cte(n: str = "o", source: str = "raw_orders", out: str = "fact_orders") -> str:
+    return _keep_last_cte(n, source, "order_id", _ORDER_KEYS_OK) + f""",
+{n}_typed AS (
   SELECT _sk AS order_key, _key AS order_id, {clean('customer_id')} AS customer_id,
     {clean('product_id')} AS product_id, {date('order_date')} AS order_date,
     {integer('quantity')} AS quantity, {num('unit_price')} AS unit_price,
     coalesce({num('discount_pct')}, 0.0) AS discount_pct, {status('status')} AS status,
     source_file AS _win_file, record_no AS _win_row
-  FROM o_win),
-fact_orders AS (
+  FROM {n}_win),
+{out} AS (
   SELECT order_key, order_id, customer_id, product_id, order_date, quantity, unit_price,
     discount_pct, {round2(_gross_raw('quantity', 'unit_price'))} AS gross_amount,
     {round2(_gross_raw('quantity', 'unit_price') + ' * (1.0 - discount_pct / 100.0)')}
       AS net_amount,
     status, _win_file, _win_row
-  FROM o_typed)"""
+  FROM {n}_typed)"""
+
+
+CUSTOMERS_CTE = customers_cte()
+PRODUCTS_CTE = products_cte()
+ORDERS_CTE = orders_cte()
 
 ALL_CTES = "WITH " + ",".join([CUSTOMERS_CTE, PRODUCTS_CTE, ORDERS_CTE])
 
