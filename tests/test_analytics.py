@@ -121,3 +121,28 @@ def test_spelling_suggestions(spark, data_dir):
     got = {r.spelling: r for r in analytics.country_spelling_resolution(spark, base).collect()}
     assert "Atlantis" in got and "Deutschland" in got
     assert all(0.0 <= r.similarity <= 1.0 for r in got.values())
+
+
+def test_top_values_bounds(spark, data_dir):
+    import duckdb
+
+    from landfall.plans import profiling
+
+    base = os.path.join(data_dir, "sf0.01")
+    got = {
+        (r.entity, r.column, r.value): r.est_records
+        for r in profiling.approx_top_values(spark, base).collect()
+    }
+    con = duckdb.connect()
+    for t in ("raw_customers", "raw_products", "raw_orders"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
+    exact = con.sql(
+        f'SELECT entity, "column", value, n, sum(n) OVER (PARTITION BY entity, "column") '
+        f'FROM (SELECT entity, "column", value, count(*) AS n FROM ({profiling._LONG}) GROUP BY 1, 2, 3)'
+    ).fetchall()
+    for e, c, v, n, total in exact:
+        est = got.get((e, c, v))
+        if n >= 0.05 * total:
+            assert est is not None and abs(est - n) <= 0.02 * n
+        if n < 0.01 * total:
+            assert est is None
