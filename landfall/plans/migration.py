@@ -247,7 +247,7 @@ class Migration:
         return self._layer("run_log", build)
 
     def profile_report(self, from_staging: bool = True) -> DataFrame:
-        """Profile the extracts and write the CSV report (one small file).
+        """Profile the extracts; write the CSV report and the incomplete columns.
 
         Within a run the profile reads the staging layers: they hold every
         record once, untouched, so no second de-copying pass over the raw
@@ -263,6 +263,11 @@ class Migration:
                 extracts = [(e, self.raw(e)) for e in ENTITIES]
             p = prof.ordered_profile(prof.profile(self.spark, extracts, distinct=from_staging))
             write_report_csv(p.coalesce(1), path)
+            written = read_report_csv(self.spark, path, PROFILE_SCHEMA)
+            write_report_csv(
+                prof.incomplete_columns(written).coalesce(1),
+                self.store.path("reports/incomplete_columns"),
+            )
             self.store.set_marker("reports_profile", {"state": "done", "token": self.token})
         return read_report_csv(self.spark, path, PROFILE_SCHEMA)
 
