@@ -71,6 +71,7 @@ def workspace(spark: SparkSession, job: str, input_dir: str | None = None) -> st
 class _Fs:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
@@ -87,6 +88,16 @@ class _Fs:
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
+    def replace_with(self, src: str, dst: str) -> None:
+        """Rename ``src`` onto ``dst`` in one step, replacing ``dst`` if present."""
+        jvm = self._jvm
+        p_src, p_dst = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p_dst.toUri(), self._conf)
+        opts = self._jvm.org.apache.hadoop.fs.Options.Rename
+        arr = self._gateway.new_array(opts, 1)
+        arr[0] = opts.OVERWRITE
+        fc.rename(p_src, p_dst, arr)
+
     def read_text(self, path: str) -> str | None:
         p, fs = self._path(path)
         if not fs.exists(p):
@@ -152,7 +163,30 @@ class LayerStore:
         return self._fs.read_text(f"{self.root}/{relpath}")
 
 
+CURRENT = "_CURRENT"
+
+
 def full_refresh(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Replace the table at ``path`` with ``df`` atomically and read it back.
+
+    The new contents are written as a fresh version folder beside the old
+    one; only when that write has succeeded is the ``_CURRENT`` pointer
+    switched to it, by a rename that replaces the old pointer in one step.
+    Readers (:func:`read_current`) therefore see the old or the new table,
+    never a partial one, and a rerun never appends.
+    """
+    fs = _Fs(spark)
+    version = f"version-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{version}")
+    tmp = f"{path}/_pointer-{version}"
+    fs.write_text(tmp, version)
+    fs.replace_with(tmp, f"{path}/{CURRENT}")
+    return read_current(spark, path)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The version of a table that ``_CURRENT`` points to."""
+    version = _Fs(spark).read_text(f"{path}/{CURRENT}")
+    if not version:
+        raise FileNotFoundError(f"no current version at {path}")
+    return spark.read.parquet(f"{path}/{version.strip()}")
