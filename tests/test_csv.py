@@ -90,3 +90,14 @@ def test_scan_products_missing_column(spark, tmp_path):
     got = read_extract_csv(spark, str(d), PRODUCTS.source_columns).collect()
     r = got[0]
     assert (r.product_id, r.category, r.unit_price, r.product_name) == (" P1 ", None, "1.5", "Lamp")
+
+
+def test_full_refresh_replaces(spark, tmp_path):
+    from landfall.sources.store import full_refresh, read_current
+
+    path = str(tmp_path / "t")
+    first = full_refresh(spark, spark.range(5), path)
+    assert first.count() == 5
+    second = full_refresh(spark, spark.range(3), path)
+    assert second.count() == 3
+    assert read_current(spark, path).count() == 3
