@@ -146,3 +146,12 @@ def test_top_values_bounds(spark, data_dir):
             assert est is not None and abs(est - n) <= 0.02 * n
         if n < 0.01 * total:
             assert est is None
+
+
+def test_components_follow_a_chain_of_any_length(spark):
+    links = [(i, i + 1) for i in range(400)] + [(1000, 900), (901, 1000)]
+    nodes = spark.createDataFrame([(i,) for i in {n for link in links for n in link} | {5000}], "id long")
+    edges = spark.createDataFrame(links, "src long, dst long")
+    got = {r.id: r.component for r in connected_components(nodes, "id", edges).collect()}
+    want = {i: 0 for i in range(401)} | {900: 900, 901: 900, 1000: 900, 5000: 5000}
+    assert got == want
