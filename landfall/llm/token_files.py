@@ -33,7 +33,7 @@ from landfall.sources.store import checkpoint_root
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 16384
 _HEADER = struct.Struct("<4sQIII")  # name, ids, ids in a block, blocks, escapes
 _NAME = b"S8B1"
 
@@ -59,7 +59,7 @@ def _selectors(widths: np.ndarray) -> np.ndarray:
 
 
 def _pack_block(values: np.ndarray) -> np.ndarray:
-    bits = np.ceil(np.log2(values.astype(np.float64) + 1)).astype(np.uint8)
+    bits = np.frexp(values.astype(np.float64))[1].astype(np.uint8)
     selectors = _selectors(np.maximum(bits, 1))
     steps = COUNTS[selectors].tolist()
     starts, i = [], 0
