@@ -40,6 +40,9 @@ BANDS, BAND_VALUES = 24, 6
 # A block of a family holds about so many shingles and documents.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 400_000, 1024
 
+# Up to so many members of families are broadcast to find their texts (about 40 bytes each).
+BROADCAST_MEMBERS = 1_000_000
+
 _FACTORS = mix(np.arange(1, BANDS * BAND_VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -148,6 +151,10 @@ def _links_in_families(docs: DataFrame, families: DataFrame, percent: int) -> Da
         F.col("id").alias("member"), "family", "block",
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
     )
+    # Few documents have candidates; while their ids are few, the texts of the others needn't move.
+    members = materialize(members)
+    if members.limit(BROADCAST_MEMBERS + 1).count() <= BROADCAST_MEMBERS:
+        members = F.broadcast(members)
     texts = docs.join(members, F.col("id") == F.col("member")).select("family", "low", "high", "block", "id", "text")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
