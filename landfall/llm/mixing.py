@@ -127,7 +127,7 @@ def repetitions(
         in_range.withColumn("taken", middle <= F.col("rest"))
         .groupBy(F.col("source").alias("_ended"))
         .agg(
-            F.coalesce(F.max(F.when(F.col("taken"), F.col("draw"))), F.shiftleft(F.min("part"), 64 - RANGE_BITS) - 1).alias("_end")
+            F.coalesce(F.max(F.when(F.col("taken"), F.col("draw"))), F.try_subtract(F.shiftleft(F.min("part"), 64 - RANGE_BITS), F.lit(1))).alias("_end")
         )
     )
     plan = plan.join(ends, F.col("of").eqNullSafe(F.col("_ended")), "left")
