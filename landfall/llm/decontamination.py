@@ -243,7 +243,8 @@ def benchmark_passages(
     else:
         every = F.array(*names)
         items = F.array_sort(F.array_distinct(F.flatten(F.transform(every, lambda x: x["items"]))))
-        spans, words = (_union(F.flatten(F.transform(every, lambda x, k=k: x[k]))) for k in ("spans", "words"))
+        spans = _union(F.flatten(F.transform(every, lambda x: x["spans"])))
+        words = _union(F.flatten(F.transform(every, lambda x: x["words"])))
     n_hit = F.aggregate(words, F.lit(0).cast("long"), lambda n, w: n + w["end"] - w["start"])
     return found.select(
         *carry, F.col("_found0")["n_words"].alias("n_words"), n_hit.alias("n_hit"), items.alias("items"), spans.alias("spans"), words.alias("words")

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import map_texts
+from landfall.llm.secrets import count_of_kind, joined_spans
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -276,13 +277,9 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     found = find_personal_data(docs, learn(docs), ["doc_id"])
     strict = F.filter("entities", lambda e: e["strict"])
-
-    def joined(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-
     return found.select(
         "doc_id",
-        *[F.size(F.filter(strict, lambda e, k=k: e["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
-        F.sha2(joined(strict), 256).alias("base_sha256"),
-        joined(F.col("entities")).alias("spans"),
+        *[count_of_kind(strict, k).alias(f"n_{k}") for k in KINDS],
+        F.sha2(joined_spans(strict), 256).alias("base_sha256"),
+        joined_spans(F.col("entities")).alias("spans"),
     )

@@ -296,13 +296,16 @@ def joined_spans(spans):
     return F.array_join(each, ",")
 
 
+def count_of_kind(spans, kind: str):
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document: counts of the three basic kinds, a digest of these, and all spans."""
     found = find_secrets(spark.read.parquet(f"{base_dir}/documents.parquet"), ["doc_id"])
     basic = ("assign", "access", "hex")
-    count = {k: F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long") for k in basic}
     return found.select(
-        "doc_id", *[count[k].alias(f"n_{k}") for k in basic],
+        "doc_id", *[count_of_kind("secrets", k).alias(f"n_{k}") for k in basic],
         F.sha2(joined_spans(F.filter("secrets", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
         joined_spans(F.col("secrets")).alias("spans"),
     )
