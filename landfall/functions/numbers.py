@@ -43,8 +43,11 @@ def coerce_number(c: Column | str) -> Column:
 
 
 def truncate_to_long(d: Column) -> Column:
-    """Truncate a double toward zero; NULL outside the 64-bit range."""
-    return d.try_cast("bigint")
+    """Truncate a double toward zero; NULL outside the 64-bit range.
+
+    2**63 itself is checked because the cast turns it into 2**63 - 1.
+    """
+    return F.when(d < F.lit(2.0**63), d.try_cast("bigint"))
 
 
 def coerce_integer(c: Column | str) -> Column:

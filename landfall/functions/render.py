@@ -19,8 +19,9 @@ from pyspark.sql.types import (
     StringType,
 )
 
-# DecimalFormat pattern: plain notation, at least one fractional digit.
-_PLAIN_DOUBLE = "0.0###################"
+# DecimalFormat pattern: plain notation, at least one fractional digit and
+# as many as the smallest double needs.
+_PLAIN_DOUBLE = "0.0" + "#" * 339
 
 
 def double_text(c: Column) -> Column:

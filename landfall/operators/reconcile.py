@@ -18,7 +18,15 @@ MONEY = "decimal(20,2)"
 
 
 def money_sum(c: str) -> Column:
-    return F.coalesce(F.sum(F.col(c).cast(MONEY)), F.lit(0).cast(MONEY)).cast(MONEY)
+    """Exact total of an amount; 0 without amounts, NULL if it doesn't fit ``decimal(20,2)``.
+
+    Amounts are added in the widest decimal, so one absurd value neither
+    stops the job nor goes missing from the total.
+    """
+    wide = F.col(c).try_cast("decimal(38,2)")
+    lost = F.count_if(F.col(c).isNotNull() & wide.isNull()) > 0
+    total = F.when(F.count(c) == 0, F.lit(0).cast("decimal(38,2)")).otherwise(F.try_sum(wide))
+    return F.when(~lost, total).try_cast(MONEY)
 
 
 def count_rows(df: DataFrame, alias: str) -> DataFrame:
