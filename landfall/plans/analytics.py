@@ -254,10 +254,6 @@ def country_spelling_resolution(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
-# Names longer than this are notes, not product names, and are not matched.
-MAX_NAME_LENGTH = 200
-
-
 def product_name_key(c: F.Column) -> F.Column:
     """Name normalised for matching: lower case, no punctuation, no version suffix."""
     v = F.lower(clean_text(c))
@@ -273,9 +269,7 @@ def product_name_near_duplicates(spark: SparkSession, base_dir: str) -> DataFram
     each member of a group with two or more ids is listed with the group's
     size and its smallest id as the canonical product.
     """
-    dim = conformed(spark, base_dir, PRODUCTS).rows.where(
-        F.length("product_name") <= MAX_NAME_LENGTH
-    )
+    dim = conformed(spark, base_dir, PRODUCTS).rows
     keyed = dim.select(
         "product_id", "product_name", product_name_key(F.col("product_name")).alias("name_key")
     ).where(F.col("name_key") != "")

@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 
 from landfall.catalog import CUSTOMERS, ORDERS, PRODUCTS
 from landfall.operators import rules as rl
+from landfall.operators.conform import conform
 from landfall.operators.incremental import CurrentTable, append_partition, conformed_candidates
 from landfall.sources.extracts import read_extract
-from landfall.sources.store import LayerStore, workspace
+from landfall.sources.store import LayerStore, materialize, workspace
 from landfall.specs import EXTRACTED_AT, SOURCE_FILE, Entity
 
 from landfall.plans import sql_common as q
 
 DEFAULT_BATCHES = 8
 
+# The log of merged files.
+MERGED_FILES = f"{SOURCE_FILE} string, merged_at timestamp, batch int"
+
 
 def landing_batches(raw: DataFrame, batches: int) -> DataFrame:
     """(source_file, batch): files cut into ``batches`` runs of landing order.
@@ -60,18 +64,18 @@ def merge_incrementally(
     )
     table = CurrentTable(spark, store, entity)
     raw = read_extract(spark, base_dir, entity)
-    if not store.exists("batch_plan"):
-        store.write("batch_plan", landing_batches(raw, batches))
-    plan = store.read("batch_plan")
-    n_batches = plan.agg(F.max("batch")).first()[0]
     merged_log = store.path("merged_files")
-    for b in range(0 if n_batches is None else n_batches + 1):
-        files = plan.where(F.col("batch") == b).select(SOURCE_FILE)
-        if store.exists("merged_files"):
-            done = spark.read.parquet(merged_log).select(SOURCE_FILE)
-            if files.join(done, SOURCE_FILE, "left_anti").isEmpty():
-                continue
-        records = raw.join(F.broadcast(files), SOURCE_FILE, "left_semi")
+    waiting, first = raw, 0
+    if store.exists("merged_files"):
+        done = spark.read.schema(MERGED_FILES).parquet(merged_log)
+        first = (done.agg(F.max("batch")).first()[0] or 0) + 1
+        waiting = raw.join(done.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti")
+    # Only files that no earlier run has merged are planned.
+    plan = materialize(landing_batches(waiting, batches))
+    planned = [r[0] for r in plan.select("batch").distinct().orderBy("batch").collect()]
+    for b in [first + x for x in planned]:
+        files = plan.where(F.col("batch") == b - first).select(SOURCE_FILE)
+        records = raw.join(files, SOURCE_FILE, "left_semi")
         candidates, rejects = conformed_candidates(records, entity)
         now = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
         table.merge(candidates, now)
@@ -86,6 +90,9 @@ def merge_incrementally(
             merged_log,
             "batch",
         )
+    if not table.exists():
+        # Nothing has ever landed: the table is empty, with its usual columns.
+        return conform(raw.limit(0), entity, _dt.datetime.now(_dt.timezone.utc)).rows.select(*entity.target_columns)
     return table.target()
 
 
