@@ -6,8 +6,11 @@ a bounded number per micro-batch, and keeps its progress in a checkpoint, so
 a stopped job resumes without losing or repeating files.
 
 * :func:`stream_stage_orders` is a pure streaming pipeline: re-landed copies
-  are dropped with a watermark on landing time, and records are appended to
-  the staging table through the exactly-once file sink.
+  are dropped, however late they or their originals land, and records are
+  appended to the staging table through the exactly-once file sink.  The
+  stream remembers the key of every record; for long-running feeds, set
+  ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider,
+  which keeps that state on disk.
 * The other jobs keep tables current with ``foreachBatch``: each micro-batch
   is merged into a bucketed :class:`~landfall.operators.incremental.CurrentTable`
   (a replayed micro-batch merges to the same state), and figures derived from
@@ -40,10 +43,6 @@ from landfall.specs import EXTRACTED_AT, RECORD_NO, SOURCE_FILE
 # Files taken per micro-batch.
 FILES_PER_TRIGGER = 64
 
-# How far landing times may run out of order before a re-landed copy can
-# no longer be recognised; copies land with their original's landing time.
-COPY_WATERMARK = "3 days"
-
 # The order rules that need no other table.
 STREAM_ORDER_RULES = ["O-QTY-01", "O-QTY-02", "O-PRICE-01", "O-DISC-01", "O-STATUS-01", "O-DATE-01"]
 
@@ -78,8 +77,7 @@ def stream_stage_orders(
     out = out_dir or workspace(spark, "stream_stage_orders", landing_dir)
     stream = landed_stream(spark, landing_dir, schema, files_per_trigger)
     staged = (
-        stream.withWatermark(EXTRACTED_AT, COPY_WATERMARK)
-        .dropDuplicatesWithinWatermark([SOURCE_FILE, RECORD_NO])
+        stream.dropDuplicates([SOURCE_FILE, RECORD_NO])
         .select(
             *ORDERS.source_columns,
             F.col(SOURCE_FILE).alias("_source_file"),
@@ -114,8 +112,12 @@ class _OrderFactStream:
         current = self.fact.read().where(F.col(BUCKET).isin(touched))
         if self.exceptions:
             v = rl.violations(current, ORDERS, rl.rule_scope("2026-06-20"), STREAM_ORDER_RULES)
+            found = v.select(*rl.EXCEPTION_COLUMNS, BUCKET)
+            # A row without a rule stands in each touched bucket, so that one
+            # whose last exception is gone is replaced too.
+            cleared = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
             append_partition(
-                v.select(*rl.EXCEPTION_COLUMNS, "rule_seq", "_sk", BUCKET),
+                found.unionByName(cleared, allowMissingColumns=True),
                 self.store.path("row_exceptions"),
                 BUCKET,
             )
@@ -131,8 +133,17 @@ class _OrderFactStream:
             )
             append_partition(per_bucket, self.store.path("revenue_by_bucket"), BUCKET)
 
-    def rejects(self) -> DataFrame:
-        r = self.spark.read.parquet(self.store.path("rejects"))
+    def rejects(self, schema: StructType) -> DataFrame:
+        """Key rejects of all micro-batches; ``schema`` is that of the landed files.
+
+        A feed without rejects has an empty folder or none, so the columns
+        come from the rule and not from the files.
+        """
+        none = self.spark.createDataFrame([], schema)
+        columns = rl.key_rejections(conformed_candidates(none, ORDERS)[1], ORDERS)
+        if not self.store.exists("rejects"):
+            return columns
+        r = self.spark.read.schema(columns.schema).parquet(self.store.path("rejects"))
         return r.dropDuplicates(["_src_file", "source_row"])
 
 
@@ -183,8 +194,11 @@ def stream_order_exceptions(
         spark, landing_dir, schema, "stream_order_exceptions", out_dir, files_per_trigger,
         exceptions=True,
     )
-    rows = spark.read.parquet(sink.store.path("row_exceptions")).select(*rl.EXCEPTION_COLUMNS)
-    return sink.rejects().select(*rl.EXCEPTION_COLUMNS).unionByName(rows)
+    rejected = sink.rejects(schema).select(*rl.EXCEPTION_COLUMNS)
+    if not sink.store.exists("row_exceptions"):
+        return rejected
+    rows = spark.read.parquet(sink.store.path("row_exceptions")).where("rule_id IS NOT NULL")
+    return rejected.unionByName(rows.select(*rl.EXCEPTION_COLUMNS))
 
 
 def stream_completed_revenue(
