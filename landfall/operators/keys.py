@@ -82,8 +82,9 @@ def mark_known(
 ) -> DataFrame:
     """Add boolean ``flag``: ``column`` is non-NULL and equals some ``ref_col``.
 
-    ``salt_col`` names a column that spreads rows evenly (a unique id); it is
-    used only when the misses are too many to broadcast.
+    ``salt_col`` names a column that spreads rows evenly (a unique id), by
+    default all columns together; it is used only when the misses are too many
+    to broadcast.
     """
     misses = _misses(df, column, ref_keys, ref_col).withColumn("_mk_miss", F.lit(True))
     # The misses are sized and then joined; store them so they are computed once.
@@ -93,7 +94,7 @@ def mark_known(
         joined = df.join(F.broadcast(misses), F.col(column) == F.col("_mk"), "left")
         out = joined.drop("_mk")
     else:
-        salt = F.pmod(F.xxhash64(F.col(salt_col or column)), F.lit(SALT_BUCKETS))
+        salt = F.pmod(F.xxhash64(*([salt_col] if salt_col else df.columns)), F.lit(SALT_BUCKETS))
         left = df.withColumn("_mk_salt", salt)
         right = misses.withColumn(
             "_mk_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))

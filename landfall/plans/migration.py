@@ -10,11 +10,12 @@ Steps, each writing one or more layers under the job's output folder:
 5. write the **run log** of counts and the sorted **exception report**;
 6. return the **summary** computed from the written layers.
 
-Layers are replaced, never appended.  With ``resume=True`` a layer already
-completely written by the same run parameters is read back instead of being
-rebuilt, so a job stopped after any write and started again ends exactly as
-one uninterrupted run.  Downstream steps always read the written layers,
-which also cuts the plan lineage between steps.
+Layers are replaced, never appended.  With ``resume=True`` a run that was
+stopped goes on: layers that it has completely written are read back instead
+of being rebuilt, so it ends exactly as one uninterrupted run.  A finished
+run, other parameters or changed input files start a new one.  Downstream
+steps always read the written layers, which also cuts the plan lineage
+between steps.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +41,8 @@ from landfall.operators import profile as prof
 from landfall.operators import reconcile as rec
 from landfall.operators import rules as rl
 from landfall.operators.conform import Conformed, conform
-from landfall.sources.csv import read_report_csv, write_report_csv
-from landfall.sources.extracts import distinct_records, read_extract
+from landfall.sources.csv import read_extract_csv, read_report_csv, write_report_csv
+from landfall.sources.extracts import distinct_records, read_extract, table_path
 from landfall.sources.store import LayerStore, workspace
 from landfall.specs import RECORD_NO, SOURCE_FILE, Entity, RunContext
 
@@ -124,34 +126,58 @@ class Migration:
         out_dir: str | None = None,
         as_of: _dt.date | str = "2026-06-20",
         resume: bool = False,
+        csv_dirs: dict[str, str] | None = None,
     ):
+        """``csv_dirs`` names a folder of CSV files for each entity, to be read instead of ``base_dir``."""
         self.spark = spark
         self.base_dir = base_dir
+        self.csv_dirs = csv_dirs
         self.store = LayerStore(spark, out_dir or workspace(spark, "migration"))
         as_of_d = _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
         self.resume = resume
-        self.token = hashlib.sha256(
-            json.dumps({"input": base_dir, "as_of": as_of_d.isoformat()}).encode()
-        ).hexdigest()[:16]
         self._written: dict[str, DataFrame] = {}
         self.ctx = self._context(as_of_d)
 
     def _context(self, as_of: _dt.date) -> RunContext:
+        """The stopped run to go on with, if its parameters and input files are the same; else a new one."""
+        inputs = self._inputs(as_of) if self.resume else None
+        last = self.store.marker("run") or {}
+        if self.resume and last.get("inputs") == inputs and last.get("state") == "running":
+            self._run = last
+            return RunContext(
+                run_id=last["run_id"], run_ts=_dt.datetime.fromisoformat(last["run_ts"]), as_of=as_of
+            )
         fresh = RunContext.create(as_of=as_of)
-        if self.resume:
-            m = self.store.marker("run")
-            if m and m.get("token") == self.token:
-                return RunContext(
-                    run_id=m["run_id"],
-                    run_ts=_dt.datetime.fromisoformat(m["run_ts"]),
-                    as_of=as_of,
-                )
-        self.store.set_marker(
-            "run",
-            {"token": self.token, "run_id": fresh.run_id, "run_ts": fresh.run_ts.isoformat()},
-        )
+        self._run = {
+            "token": uuid.uuid4().hex,
+            "inputs": inputs,
+            "run_id": fresh.run_id,
+            "run_ts": fresh.run_ts.isoformat(),
+            "state": "running",
+        }
+        self.store.set_marker("run", self._run)
         return fresh
 
+    @property
+    def token(self) -> str:
+        """Marks the layers of this run."""
+        return self._run["token"]
+
+    def _inputs(self, as_of: _dt.date) -> str:
+        """Digest of the run's parameters and of name, size and time of its input files."""
+        seen = [as_of.isoformat()]
+        for e in ENTITIES:
+            if self.csv_dirs:
+                rows = self.spark.read.text(self.csv_dirs[e.name])
+            else:
+                rows = self.spark.read.parquet(table_path(self.base_dir, e.raw_table))
+            files = rows.select(
+                "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+            ).distinct()
+            state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+            seen.append(list(state))
+        return hashlib.sha256(json.dumps(seen).encode()).hexdigest()
+
     def _layer(self, name: str, build) -> DataFrame:
         """Layer ``name``, written at most once per run."""
         if name not in self._written:
@@ -161,12 +187,19 @@ class Migration:
                 self._written[name] = self.store.write(name, build(), self.token)
         return self._written[name]
 
-    def _text_layer_done(self, name: str) -> bool:
+    def _report_done(self, name: str) -> bool:
         return self.resume and self.store.is_complete(name, self.token)
 
+    def _write_report(self, name: str, report: DataFrame) -> None:
+        self.store.replace(name, lambda path: write_report_csv(report, path), self.token)
+
     # -- steps -------------------------------------------------------------
 
     def raw(self, entity: Entity) -> DataFrame:
+        if self.csv_dirs:
+            return staged_records(
+                read_extract_csv(self.spark, self.csv_dirs[entity.name], entity.source_columns)
+            )
         return read_extract(self.spark, self.base_dir, entity)
 
     def stage(self, entity: Entity) -> DataFrame:
@@ -254,35 +287,26 @@ class Migration:
         tables is needed.  On its own (``from_staging=False``) it reads the
         raw tables and de-copies them itself, writing nothing but the report.
         """
-        path = self.store.path("reports/profile")
-        if not self._text_layer_done("reports_profile"):
-            self.store.set_marker("reports_profile", {"state": "writing", "token": self.token})
+        if not self._report_done("reports/incomplete_columns"):
             if from_staging:
                 extracts = [(e, self.stage(e)) for e in ENTITIES]
             else:
                 extracts = [(e, self.raw(e)) for e in ENTITIES]
             p = prof.ordered_profile(prof.profile(self.spark, extracts, distinct=from_staging))
-            write_report_csv(p.coalesce(1), path)
-            written = read_report_csv(self.spark, path, PROFILE_SCHEMA)
-            write_report_csv(
-                prof.incomplete_columns(written).coalesce(1),
-                self.store.path("reports/incomplete_columns"),
-            )
-            self.store.set_marker("reports_profile", {"state": "done", "token": self.token})
-        return read_report_csv(self.spark, path, PROFILE_SCHEMA)
+            self._write_report("reports/profile", p.coalesce(1))
+            written = read_report_csv(self.spark, self.store.path("reports/profile"), PROFILE_SCHEMA)
+            self._write_report("reports/incomplete_columns", prof.incomplete_columns(written).coalesce(1))
+        return read_report_csv(self.spark, self.store.path("reports/profile"), PROFILE_SCHEMA)
 
     def exception_report(self) -> DataFrame:
         """Write the sorted exception report as CSV and read it back in order."""
-        path = self.store.path("reports/exceptions")
-        if not self._text_layer_done("reports_exceptions"):
-            self.store.set_marker("reports_exceptions", {"state": "writing", "token": self.token})
+        if not self._report_done("reports/exceptions"):
             log = self.validate()
             report = log.orderBy("severity", "entity", "rule_id", "exception_id").select(
                 *REPORT_COLUMNS
             )
-            write_report_csv(report, path)
-            self.store.set_marker("reports_exceptions", {"state": "done", "token": self.token})
-        return read_report_csv(self.spark, path, REPORT_SCHEMA)
+            self._write_report("reports/exceptions", report)
+        return read_report_csv(self.spark, self.store.path("reports/exceptions"), REPORT_SCHEMA)
 
     def row_counts(self) -> DataFrame:
         runlog = self.run_log()
@@ -325,15 +349,8 @@ class Migration:
         self.validate()
         self.run_log()
         self.exception_report()
-        self.store.set_marker(
-            "run",
-            {
-                "token": self.token,
-                "run_id": self.ctx.run_id,
-                "run_ts": self.ctx.run_ts.isoformat(),
-                "state": "done",
-            },
-        )
+        self._run = self._run | {"state": "done"}
+        self.store.set_marker("run", self._run)
         return self.summary()
 
 
@@ -352,6 +369,14 @@ def resume_migration(
     return Migration(spark, base_dir, out, as_of, resume=True).run()
 
 
+def migrate_csv_extracts(
+    spark: SparkSession, csv_dirs: dict[str, str], out_dir: str | None = None, as_of: str = "2026-06-20"
+) -> DataFrame:
+    """Full migration from folders of headered CSV files, one for each entity by name."""
+    out = out_dir or workspace(spark, "migrate_csv_extracts")
+    return Migration(spark, "", out, as_of, csv_dirs=csv_dirs).run()
+
+
 def run_audit_log(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = "2026-06-20"
 ) -> DataFrame:

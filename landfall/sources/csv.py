@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Upper bound on the fields of one CSV line.
-MAX_FIELDS = 64
+from landfall.sources.store import widest_header
 
 _BOM = "\ufeff"
 
@@ -39,14 +38,14 @@ def _read_options(multi_line: bool) -> dict[str, str]:
     }
 
 
-def scan_fields(
-    spark: SparkSession, path: str | list[str], multi_line: bool = True, max_fields: int = MAX_FIELDS
-) -> DataFrame:
+def scan_fields(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
     """Every CSV line as (``_path``, ``_line``, ``_fields``).
 
     ``_line`` counts records within a file from 1 (the header); empty lines
-    are skipped by the reader and not counted.
+    are skipped by the reader and not counted.  Fields beyond the widest
+    header have no name and are left out.
     """
+    max_fields = widest_header(spark, path)
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(max_fields)])
     reader = spark.read.schema(schema).options(**_read_options(multi_line))
     raw = reader.csv(path).select(

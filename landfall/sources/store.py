@@ -1,20 +1,24 @@
 """Replace-never-append table storage with completion markers.
 
-Every layer is written with Spark's ``overwrite`` mode, so a rerun never
-appends.  After a layer is fully written, a small marker file records which
-run wrote it and under which parameters; a layer without a matching marker
-is treated as not written, so a job stopped part-way resumes from the first
-layer that is missing and never reads partial output.  File-system calls go
-through Hadoop's ``FileSystem`` so that the same code works on local disk
-and on cluster storage.
+Every write of a layer goes to a new folder, so a rerun never appends.  Once
+it is complete, a small marker file is switched to it, which also records the
+run that wrote it.  Readers see the old contents or the new ones, never a part
+of them, and tables read earlier stay readable.  A layer without a matching
+marker is treated as not written, so a job stopped part-way resumes from the
+first layer that is missing.  Older versions are left to the owner of the
+folder to remove.  File-system calls go through Hadoop's ``FileSystem`` so
+that the same code works on local disk and on cluster storage.
 """
 
 from __future__ import annotations
 
+import csv
 import hashlib
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,13 +28,15 @@ MARKER_DIR = "_markers"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only when it is unset, as in a local test session, is a fresh local
-    folder created and registered.
+    When it is unset, a local session gets a fresh local folder.  On a
+    cluster that is an error, as executors don't share their disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="landfall-")
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -98,6 +104,20 @@ class _Fs:
         arr[0] = opts.OVERWRITE
         fc.rename(p_src, p_dst, arr)
 
+    def header(self, uri: str) -> list[str]:
+        """The first record of a CSV file, compressed or not; nothing more is read."""
+        jvm = self._jvm
+        p = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        stream = p.getFileSystem(self._conf).open(p)
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(p)
+        text = codec.createInputStream(stream) if codec else stream
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8"))
+        try:
+            lines = (f"{line}\n" for line in iter(reader.readLine, None))
+            return next((record for record in csv.reader(lines) if record), [])
+        finally:
+            reader.close()
+
     def read_text(self, path: str) -> str | None:
         p, fs = self._path(path)
         if not fs.exists(p):
@@ -113,6 +133,13 @@ class _Fs:
         return "\n".join(lines)
 
 
+def widest_header(spark: SparkSession, path: str | list[str]) -> int:
+    """The largest number of columns that a header of the CSV files names, at least 1."""
+    files = spark.read.text(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        return max(map(len, pool.map(_Fs(spark).header, files)), default=1) or 1
+
+
 class LayerStore:
     """Named Parquet layers under one root folder."""
 
@@ -122,16 +149,22 @@ class LayerStore:
         self._fs = _Fs(spark)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Folder with the current contents of layer ``name``."""
+        version = (self.marker(name) or {}).get("version")
+        return f"{self.root}/{name}/{version}" if version else f"{self.root}/{name}"
 
     def _marker(self, name: str) -> str:
         return f"{self.root}/{MARKER_DIR}/{name}.json"
 
+    def replace(self, name: str, write: Callable[[str], None], token: str | None = None) -> None:
+        """Let ``write`` fill a new folder, then make that the contents of the layer."""
+        version = f"version-{uuid.uuid4().hex}"
+        write(f"{self.root}/{name}/{version}")
+        self.set_marker(name, {"state": "done", "token": token, "version": version})
+
     def write(self, name: str, df: DataFrame, token: str | None = None) -> DataFrame:
         """Replace layer ``name`` with ``df`` and read it back."""
-        self.set_marker(name, {"state": "writing", "token": token})
-        df.write.mode("overwrite").parquet(self.path(name))
-        self.set_marker(name, {"state": "done", "token": token})
+        self.replace(name, df.write.parquet, token)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -141,7 +174,10 @@ class LayerStore:
         return self._fs.exists(self.path(name))
 
     def set_marker(self, name: str, info: dict) -> None:
-        self._fs.write_text(self._marker(name), json.dumps(info, sort_keys=True))
+        """Write the marker in one step, so that a stop never leaves half of one."""
+        draft = f"{self._marker(name)}.{uuid.uuid4().hex}"
+        self._fs.write_text(draft, json.dumps(info, sort_keys=True))
+        self._fs.replace_with(draft, self._marker(name))
 
     def marker(self, name: str) -> dict | None:
         text = self._fs.read_text(self._marker(name))

@@ -101,3 +101,11 @@ def test_full_refresh_replaces(spark, tmp_path):
     second = full_refresh(spark, spark.range(3), path)
     assert second.count() == 3
     assert read_current(spark, path).count() == 3
+
+
+def test_columns_beyond_the_sixty_fourth(spark, tmp_path):
+    names = [f"x{i}" for i in range(150)] + ["a"]
+    write(tmp_path / "wide.csv", ",".join(names) + "\n" + ",".join(["0"] * 150 + ["last"]) + "\n")
+    write(tmp_path / "narrow.csv", "a\nonly\n")
+    got = read_extract_csv(spark, str(tmp_path), ("a",)).collect()
+    assert sorted(r.a for r in got) == ["last", "only"]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.catalog import CUSTOMERS, ENTITIES, ORDERS
-from landfall.plans.migration import Migration, migration_cutover_run, resume_migration
+from landfall.plans.migration import Migration, migrate_csv_extracts, migration_cutover_run, resume_migration
+from landfall.sources.store import LayerStore
 
 
 @pytest.fixture(scope="module")
@@ -69,9 +70,60 @@ def test_resume_after_stop(spark, small, tmp_path):
     run_id = partial.ctx.run_id
     # The job stops here; starting it again resumes.
     resumed = resume_migration(spark, small, out)
-    again = Migration(spark, small, out, resume=True)
-    assert again.ctx.run_id == run_id
-    fact = again.store.read(ORDERS.target_table)
+    store = LayerStore(spark, out)
+    assert store.marker("run")["run_id"] == run_id
+    fact = store.read(ORDERS.target_table)
     assert fact.count() == fact.select("order_key").distinct().count()
     uninterrupted = migration_cutover_run(spark, small, str(tmp_path / "u"))
     assert summary_map(resumed) == summary_map(uninterrupted)
+
+
+def test_resume_starts_afresh_when_the_input_changed(spark, small, tmp_path):
+    base, out = tmp_path / "in", str(tmp_path / "r")
+    for e in ENTITIES:
+        spark.read.parquet(f"{small}/{e.raw_table}.parquet").limit(200).write.parquet(f"{base}/{e.raw_table}.parquet")
+    resume_migration(spark, str(base), out)
+    stopped = Migration(spark, str(base), out, resume=True)
+    stopped.stage(ORDERS)
+    orders = f"{base}/{ORDERS.raw_table}.parquet"
+    spark.read.parquet(orders).limit(1).write.mode("append").parquet(orders)
+    spark.read.parquet(f"{small}/{ORDERS.raw_table}.parquet").write.mode("append").parquet(orders)
+    resumed = summary_map(resume_migration(spark, str(base), out))
+    assert resumed == summary_map(migration_cutover_run(spark, str(base), str(tmp_path / "u")))
+
+
+def test_a_stopped_rewrite_leaves_the_old_layer(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    before = store.write("t", spark.range(5))
+
+    def stop(path):
+        spark.range(2).write.parquet(path)
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        store.replace("t", stop)
+    assert store.read("t").count() == 5
+    assert store.write("t", spark.range(3)).count() == 3
+    assert before.count() == 5  # what was read earlier stays readable
+
+
+def test_migration_from_csv_files(spark, tmp_path):
+    """Records made up for the test, with known defects."""
+    files = {
+        "customers": "segment,customer_id,email,signup_date,credit_limit,country\n"
+        "Retail,C1,a@example.com,2024-01-05,100,US\nRetail,C1,b@example.com,2024-01-05,100,US\nRetail,,c@example.com,2024-01-05,5,US\n",
+        "products": "product_id,product_name,unit_price,currency,active,launch_date\nP1,\"Lamp,\nsmall\",2.50,USD,Y,2024-01-01\n",
+        "orders": "order_id,customer_id,product_id,order_date,quantity,unit_price,discount_pct,status\n"
+        "O1,C1,P1,2024-02-01,2,2.50,0,Completed\nO2,C9,P1,2024-02-01,1,2.50,0,Completed\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"erp_{name}_20240301.csv").write_text(text, encoding="utf-8")
+    dirs = {name: str(tmp_path / name) for name in files}
+    for _ in range(2):
+        s = summary_map(migrate_csv_extracts(spark, dirs, str(tmp_path / "out")))
+        assert s[("row_counts", "customers", "staging_rows")] == "3"
+        assert s[("row_counts", "customers", "target_rows")] == "1"
+        assert s[("row_counts", "orders", "target_rows")] == "2"
+        assert s[("orphans", "orders", "orphan_orders")] == "1"
+        assert s[("verdict", "cutover", "verdict")] == "NO-GO"
