@@ -10,13 +10,14 @@ of a clean text follows an extreme-value distribution that grows with the
 text's length; how far a text's best passage lies beyond it is its evidence,
 which a logistic curve turns into a probability.
 
-Counts cover all labelled rows and go to tables of fixed size, so the model
-has the same size for any corpus.  The two curves are fitted on a sample of
-at most about ``CURVE_ROWS`` labelled documents that the counts don't use.
+The classifier is fitted on all labelled documents up to ``LEARN_ROWS`` and on
+a sample of about that many beyond, drawn by a hash of their ids.  So the
+labels can be sent to the texts, which stay where they are.  The two curves are
+fitted on at most about ``CURVE_ROWS`` of them that the counts don't use.
 
 Defined results: a null or empty text has no evidence and gets a low score;
-rows without a label, or with a null one, teach nothing; without any toxic
-label all scores are 0.
+rows without a label, or with a null one, teach nothing; a document labelled
+twice is toxic if one label says so; without any toxic label all scores are 0.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ STEM_BYTES = 4
 # Weight of the priors, in words; what every word costs a passage.
 WORD_PRIOR, STEM_PRIOR, COST = 5.0, 10.0, 1.0
 
+# Labelled documents that fit the classifier, at most about.
+LEARN_ROWS = 200_000
+
 # Documents that fit the curves; about one labelled text in four is set aside for them.
 CURVE_ROWS = 20_000
 
@@ -177,7 +181,10 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column) -> Toxicity:
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1).
     """
     spark = docs.sparkSession
-    marks = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
+    marks = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = marks.count()
+    share_used = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(known)) < LEARN_ROWS if known > LEARN_ROWS else F.lit(True)
+    marks = F.broadcast(marks.where(share_used))
     texts = docs.where(may_learn & F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64(F.lit(3), "text").alias("draw"))
     # Copies of a text stay on one side of the split.
     counted = texts.where("pmod(draw, 4) != 0").join(marks, "doc_id")
@@ -190,7 +197,7 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column) -> Toxicity:
     stems = (toxic[BINS:] + STEM_PRIOR * share) / (uses[BINS:] + STEM_PRIOR)
     model = Toxicity(toxic[:BINS], uses[:BINS], stems.astype(np.float32), share)
 
-    aside = max(1, -(-marks.count() // (4 * CURVE_ROWS)))
+    aside = max(1, -(-min(known, LEARN_ROWS) // (4 * CURVE_ROWS)))
     sample = texts.where(F.pmod("draw", F.lit(4 * aside)) == 0).join(marks, "doc_id")
     fit = _best(sample, spark.sparkContext.broadcast(model), ["toxic"]).select("toxic", "best", "n_words").toPandas()
     clean = fit[fit["toxic"] == 0]
