@@ -17,8 +17,8 @@ from landfall.specs import RECORD_NO, SOURCE_FILE
 MONEY = "decimal(20,2)"
 
 
-def money_sum(c: str) -> Column:
-    """Exact total of an amount; 0 without amounts, NULL if it doesn't fit ``decimal(20,2)``.
+def money_sum(c: str, dtype: str = MONEY) -> Column:
+    """Exact total of an amount; 0 without amounts, NULL if it doesn't fit ``dtype``.
 
     Amounts are added in the widest decimal, so one absurd value neither
     stops the job nor goes missing from the total.
@@ -26,7 +26,43 @@ def money_sum(c: str) -> Column:
     wide = F.col(c).try_cast("decimal(38,2)")
     lost = F.count_if(F.col(c).isNotNull() & wide.isNull()) > 0
     total = F.when(F.count(c) == 0, F.lit(0).cast("decimal(38,2)")).otherwise(F.try_sum(wide))
-    return F.when(~lost, total).try_cast(MONEY)
+    return F.when(~lost, total).try_cast(dtype)
+
+
+def totals_by_file(records: DataFrame) -> DataFrame:
+    """What became of each file's order records, in records and in exact net amount.
+
+    ``records`` has one row per record: ``source_file``, ``record_no``,
+    ``net_amount``, its order's ``key`` and whether it is ``loadable``.  The
+    last loadable record of a key is the loaded one; only one row per key is
+    shuffled for it, and superseded ones are what is left of the file.
+    """
+    wide = "decimal(38,2)"
+    rejected = records.withColumn("rejected_net", F.when(~F.col("loadable"), F.col("net_amount")))
+    files = rejected.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("staged_records"),
+        money_sum("net_amount", wide).alias("staged_net"),
+        F.count_if(~F.col("loadable")).alias("rejected_records"),
+        money_sum("rejected_net", wide).alias("rejected_net"),
+    )
+    last = records.where("loadable").groupBy("key").agg(
+        F.max(F.struct(SOURCE_FILE, RECORD_NO, "net_amount")).alias("last")
+    )
+    loaded = last.select("last.*").groupBy(F.col(SOURCE_FILE).alias("_file")).agg(
+        F.count(F.lit(1)).alias("loaded"), money_sum("net_amount", wide).alias("net")
+    )
+    joined = files.join(loaded, F.col(SOURCE_FILE).eqNullSafe(F.col("_file")), "left").select(
+        files["*"],
+        F.coalesce("loaded", F.lit(0)).alias("loaded_records"),
+        F.when(F.col("loaded").isNull(), F.lit(0)).otherwise(F.col("net")).cast(wide).alias("loaded_net"),
+    )
+    rest = F.try_subtract(F.try_subtract("staged_net", "rejected_net"), F.col("loaded_net"))
+    return joined.select(
+        SOURCE_FILE, "staged_records", "staged_net", "rejected_records", "rejected_net",
+        (F.col("staged_records") - F.col("rejected_records") - F.col("loaded_records")).alias("superseded_records"),
+        rest.try_cast(wide).alias("superseded_net"),
+        "loaded_records", "loaded_net",
+    )
 
 
 def count_rows(df: DataFrame, alias: str) -> DataFrame:
