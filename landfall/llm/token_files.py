@@ -133,17 +133,15 @@ def unpack(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
     return out[start - low : stop - low]
 
 
-# Marks that a word may end with and that the tokenizer always splits from it.
-_MARKS = ".,;:!?"
+# Stands between words that are encoded together; it always is a token of its own between spaces.
+_BETWEEN = "\x01"
 
 
 class WordCache:
     """Token ids of texts, encoding each run of characters between spaces once.
 
-    The tokenizer splits at white space and between letters and marks before
-    anything else, so a text's ids are those of its parts in a row.  New words
-    of letters are encoded many at a time; the tokenizer marks the last token
-    of each, which tells them apart again.
+    The tokenizer splits at white space before anything else, so a text's ids
+    are those of its parts in a row.  New parts are encoded many at a time.
     """
 
     def __init__(self, path: str, limit: int = 1_200_000):
@@ -152,44 +150,28 @@ class WordCache:
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
         self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-        self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
-        self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
-
-    def _encode_each(self, parts: list[str]) -> list[bytes]:
-        codes = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(c.ids, dtype="<u4").tobytes() for c in codes]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        data, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
-        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def _learn(self, parts: set[str]) -> None:
-        split, others = [], []
-        for part in parts:
-            stem = part.rstrip(_MARKS)
-            word = stem.lower()
-            # A capital sigma at a word's end has two lower-case forms.
-            (split if word.isalpha() and "\u03a3" not in stem else others).append((part, word, part[len(stem) :]))
-        marks = {m for _, _, m in split} | {p for p, _, _ in others}
-        for needed, encode in (({w for _, w, _ in split}, self._encode_words), (marks, self._encode_each)):
-            new = [x for x in needed if x not in self.words]
-            for i in range(0, len(new), 2000):
-                self.words.update(zip(new[i : i + 2000], encode(new[i : i + 2000])))
-        self.known.update((p, self.words[w] + self.words[m]) for p, w, m in split)
-        self.known.update((p, self.words[p]) for p, _, _ in others)
+        (self.between,) = self._ids(_BETWEEN)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        ids = self._ids(f" {_BETWEEN} ".join(parts))
+        cuts = np.flatnonzero(ids == self.between)
+        if len(cuts) != len(parts) - 1:  # a part holds the character itself
+            return [self._ids(part).tobytes() for part in parts]
+        data, starts, ends = ids.tobytes(), [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), 4 * len(ids)]
+        return [data[a:b] for a, b in zip(starts, ends)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         parts = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) + len(self.words) > self.limit:
+        if len(self.known) > self.limit:
             self.known.clear()
-            self.words.clear()
-        self._learn({p for words in parts for p in words if p not in self.known})
+        new = list(set().union(*parts).difference(self.known))
+        for i in range(0, len(new), 100):
+            some = new[i : i + 100]
+            self.known.update(zip(some, self._encode_parts(some)))
         return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
 
