@@ -8,11 +8,12 @@ it can be from any other, so each vector is also sent to every cell whose
 pivot is near enough.  A cell then holds all partners of its own vectors and
 is joined on its own.
 
-A cell with many vectors is cut into blocks of its own vectors, each of which
-meets the whole cell batch by batch; no task holds more than one block.
-Equal vectors are collapsed before the join and counted, and a cell returns
-the number of links of its vectors and one link to join each group, never all
-pairs.
+A cell with many vectors is cut into blocks, of its own vectors and of those
+sent to it, and each pair of blocks is compared on its own, so that a task
+holds two blocks at a time however many vectors a label or a cell has.  Equal
+vectors are collapsed before the join and counted, and a pair of blocks
+returns the number of links of its vectors and one link to join each group,
+never all pairs.
 
 Defined results: vectors that are null, zero, or hold nulls or values that
 are not finite, and vectors without a label, link with nothing; rows with a
@@ -25,13 +26,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.graph import connected_components
 from landfall.sources.store import materialize
 
-# Own vectors of a cell that one task compares at a time.
+# Vectors in a block, on average; a task compares two blocks at a time.
 BLOCK_ROWS = 2048
 
 # Vectors per pivot, and the most pivots of all labels together (they are broadcast).
@@ -73,9 +75,12 @@ def _pivots(distinct: DataFrame) -> dict:
 
 
 def _cells(distinct: DataFrame, reach: float) -> DataFrame:
-    """Each vector in all cells that need it, with ``own`` in the one it belongs to.
+    """Each vector in all pairs of blocks, ``low`` and ``high``, that it is compared in.
 
-    ``reach`` is the largest distance of two linked unit vectors.
+    ``own`` is true in the cell that the vector belongs to.  A cell's own
+    vectors fill its first blocks and those sent to it the others, which
+    needn't meet each other.  ``reach`` is the largest distance of two linked
+    unit vectors.
     """
     shared = distinct.sparkSession.sparkContext.broadcast(_pivots(distinct))
 
@@ -100,11 +105,20 @@ def _cells(distinct: DataFrame, reach: float) -> DataFrame:
 
     fields = "label int, size int, id long, tag long, copies long, vector array<double>"
     placed = materialize(distinct.select("label", "size", "id", "tag", "copies", "vector").mapInArrow(place, f"{fields}, home int, cells array<int>"))
-    blocks = placed.groupBy("label", "size", F.col("home").alias("cell")).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    in_cells = placed.withColumn("cell", F.explode("cells")).join(blocks, ["label", "size", "cell"])
-    own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    return in_cells.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
-        "own", (F.col("home") == F.col("cell")) & (F.col("block") == own_block)
+    in_cells = placed.withColumn("cell", F.explode("cells")).withColumn("own", F.col("home") == F.col("cell"))
+    blocks = in_cells.groupBy("label", "size", "cell").agg(
+        F.ceil(F.count_if("own") / BLOCK_ROWS).cast("int").alias("own_blocks"),
+        F.ceil(F.count_if(~F.col("own")) / BLOCK_ROWS).cast("int").alias("sent_blocks"),
+    ).where("own_blocks > 0")
+    spread = F.xxhash64("id", "tag")
+    block = F.when(F.col("own"), F.pmod(spread, "own_blocks")).otherwise(F.col("own_blocks") + F.pmod(spread, "sent_blocks"))
+    met = F.col("own_blocks") + F.when(F.col("own"), F.col("sent_blocks")).otherwise(0)
+    return (
+        in_cells.join(blocks, ["label", "size", "cell"])
+        .withColumn("block", block.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
     )
 
 
@@ -124,29 +138,34 @@ def _joined(linked: np.ndarray, own: np.ndarray, other: np.ndarray) -> tuple[np.
 
 
 def _join_block(table: pa.Table, cosine: float) -> pa.Table:
-    """Links of a block's own vectors to all vectors of the cell.
+    """Links between the two blocks of a pair, or within a block that meets itself.
 
-    Rows with ``mates`` count a vector's links; rows with ``root`` tie
-    vectors of one group together.
+    Rows with ``mates`` count links of the cell's own vectors; rows with
+    ``root`` tie vectors of one group together.
     """
-    own = table.filter(table["own"])
-    ids, tags = own["id"].to_numpy(), own["tag"].to_numpy()
-    mates, ties = np.zeros(len(own), np.int64), [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    if len(own):
-        mine = _units(own["vector"].combine_chunks())
-        for i in range(0, len(table), BLOCK_ROWS):
-            other = table.slice(i, BLOCK_ROWS)
-            linked = mine @ _units(other["vector"].combine_chunks()).T >= cosine
-            linked &= (ids[:, None] != other["id"].to_numpy()) | (tags[:, None] != other["tag"].to_numpy())
-            mates += linked @ other["copies"].to_numpy()
-            ties.append(_joined(linked, ids, other["id"].to_numpy()))
-    tied, root = (np.concatenate(x) for x in zip(*ties))
+    first = pc.equal(table["block"], table["low"])
+    low = table.filter(first)
+    high = low if table["low"][0] == table["high"][0] else table.filter(pc.invert(first))
+    ids, tags, mates = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    tied = root = np.empty(0, np.int64)
+    if len(low) and len(high):
+        a, b = low["id"].to_numpy(), high["id"].to_numpy()
+        linked = _units(low["vector"].combine_chunks()) @ _units(high["vector"].combine_chunks()).T >= cosine
+        linked &= (a[:, None] != b) | (low["tag"].to_numpy()[:, None] != high["tag"].to_numpy())
+        tied, root = _joined(linked, a, b)
+        for side, other, links in ((low, high, linked), (high, low, linked.T))[: 1 if high is low else 2]:
+            n = links @ other["copies"].to_numpy()
+            counted = (n > 0) & side["own"].to_numpy()
+            ids.append(side["id"].to_numpy()[counted])
+            tags.append(side["tag"].to_numpy()[counted])
+            mates.append(n[counted])
+    n = sum(map(len, mates))
     return pa.table(
         {
-            "id": np.concatenate([ids, tied]),
-            "tag": pa.array(np.concatenate([tags, tied])),
-            "mates": pa.concat_arrays([pa.array(mates), pa.nulls(len(tied), pa.int64())]),
-            "root": pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(root)]),
+            "id": np.concatenate([*ids, tied]),
+            "tag": np.concatenate([*tags, tied]),
+            "mates": pa.concat_arrays([pa.array(np.concatenate(mates)), pa.nulls(len(tied), pa.int64())]),
+            "root": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(root)]),
         }
     )
 
@@ -173,16 +192,16 @@ def near_duplicate_vectors(
     )
     reach = math.sqrt(2 - 2 * cosine)
     found = materialize(
-        _cells(distinct, reach).select("label", "size", "cell", "block", "own", "id", "tag", "copies", "vector")
-        .groupBy("label", "size", "cell", "block")
+        _cells(distinct, reach).select("label", "size", "cell", "low", "high", "block", "own", "id", "tag", "copies", "vector")
+        .groupBy("label", "size", "cell", "low", "high")
         .applyInArrow(lambda table: _join_block(table, cosine), "id long, tag long, mates long, root long")
     )
     links = found.where("root is not null and root != id").select(F.col("id").alias("src"), F.col("root").alias("dst"))
     ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
     classes = connected_components(ends, "id", links)
-    counts = found.where("mates is not null").select("id", "tag", "mates")
-    known = distinct.join(counts, ["id", "tag"]).join(classes, "id", "left").select(
-        *same, (F.col("mates") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
+    counts = found.where("mates is not null").groupBy("id", "tag").agg(F.sum("mates").alias("mates"))
+    known = distinct.join(counts, ["id", "tag"], "left").join(classes, "id", "left").select(
+        *same, (F.coalesce("mates", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
     # Spark splits the partitions of vectors with very many copies.
     return rows.select("id", *same).join(known, same, "left").select(
