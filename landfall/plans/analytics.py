@@ -16,8 +16,10 @@ from landfall.functions.codes import COUNTRY_CODES
 from landfall.operators import rules as rl
 from landfall.operators.graph import connected_components, star_edges
 from landfall.operators.keys import join_unique, mark_known
+from landfall.operators.typos import typo_links
 from landfall.plans.loading import conformed
 from landfall.sources.extracts import distinct_records, read_extract
+from landfall.sources.store import materialize
 
 from landfall.plans import sql_common as q
 
@@ -263,20 +265,26 @@ def product_name_key(c: F.Column) -> F.Column:
 
 
 def product_name_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Products whose normalised names coincide under different product ids.
+    """Products whose normalised names are equal or one typo apart, directly or through others.
 
-    Products are grouped by the normalised name, never compared pairwise;
-    each member of a group with two or more ids is listed with the group's
-    size and its smallest id as the canonical product.
+    Equal names are collapsed first; the different ones are linked through
+    shared typo keys, never compared pairwise.  Each member of a group with
+    two or more ids is listed with the group's size and its smallest id as
+    the canonical product.
     """
     dim = conformed(spark, base_dir, PRODUCTS).rows
     keyed = dim.select(
         "product_id", "product_name", product_name_key(F.col("product_name")).alias("name_key")
     ).where(F.col("name_key") != "")
-    groups = keyed.groupBy(F.col("name_key").alias("_k")).agg(
-        F.count(F.lit(1)).alias("duplicates"), F.min("product_id").alias("canonical_id")
-    ).where(F.col("duplicates") >= 2)
-    return join_unique(keyed, "name_key", groups, "_k").select(
+    keyed = materialize(keyed)
+    names = materialize(keyed.groupBy(F.col("name_key").alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("product_id").alias("_first")
+    ))
+    groups = connected_components(names, "_first", typo_links(names, "_first", "_k")).withColumnRenamed("_first", "_f")
+    placed = names.join(groups, F.col("_first") == F.col("_f"))
+    sizes = placed.groupBy(F.col("component").alias("canonical_id")).agg(F.sum("_n").alias("duplicates"))
+    found = join_unique(placed, "component", sizes.where(F.col("duplicates") >= 2), "canonical_id")
+    return join_unique(keyed, "name_key", found.select("_k", "duplicates", "canonical_id"), "_k").select(
         "name_key", "product_id", "product_name", "duplicates", "canonical_id"
     )
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import random
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from landfall.operators import typos
 from landfall.operators.graph import connected_components, star_edges
 from landfall.plans import analytics
 from landfall.plans.loading import conformed
@@ -155,3 +157,40 @@ def test_components_follow_a_chain_of_any_length(spark):
     got = {r.id: r.component for r in connected_components(nodes, "id", edges).collect()}
     want = {i: 0 for i in range(401)} | {900: 900, 901: 900, 1000: 900, 5000: 5000}
     assert got == want
+
+
+def test_misspelt_product_names_are_near_duplicates(spark, monkeypatch):
+    # Names and misspellings made up for this test.
+    names = {
+        "P1": "Widget Pro", "P2": "Widgit Pro", "P3": "WIDGIT-PRO v2", "P4": "Widgits Pro", "P5": "Gadget Pro",
+        "P6": "Adapter 182", "P7": "Adapter 183", "P8": "Adatper 182", "P9": "Key board 7", "Q1": "Keyboard 7",
+        "Q2": "x" * 5000, "Q3": "x" * 4999 + "y", "Q4": None, "Q5": "Hub 1", "Q6": "Hut 1",
+    }
+    products = spark.createDataFrame(list(names.items()), "product_id string, product_name string")
+    monkeypatch.setattr(analytics, "conformed", lambda *_: SimpleNamespace(rows=products))
+    got = {r.product_id: (r.canonical_id, r.duplicates) for r in analytics.product_name_near_duplicates(spark, "").collect()}
+    groups = [["P1", "P2", "P3", "P4"], ["P6", "P8"], ["P9", "Q1"], ["Q2", "Q3"]]
+    assert got == {i: (min(g), len(g)) for g in groups for i in g}
+
+
+def test_typo_keys_equal_a_direct_comparison():
+    def one_typo(a, b):
+        if len(a) == len(b):
+            i, *more = [i for i in range(len(a)) if a[i] != b[i]]
+            letters = all(x.isalpha() for k in (i, *more) for x in (a[k], b[k]))
+            return letters and (not more or (more == [i + 1] and a[i] == b[i + 1] and b[i] == a[i + 1]))
+        long, short = sorted((a, b), key=len, reverse=True)
+        return any(
+            long[:i] + long[i + 1 :] == short and not c.isdigit() and not (long[:i][-1:].isdigit() and long[i + 1 : i + 2].isdigit())
+            for i, c in enumerate(long)
+        )
+
+    r = random.Random(8)
+    names = sorted({"".join(r.choice("abab1 ") for _ in range(r.randint(5, 8))) for _ in range(900)})
+    names = [n for n in names if sum(map(str.isalpha, n)) >= typos.MIN_LETTERS]
+    keys = {n: set(typos.typo_keys(n)) for n in names}
+    for i, a in enumerate(names):
+        for b in names[:i]:
+            patterns = any(role == typos.PATTERN for role, _ in keys[a] & keys[b])
+            shorter = any((typos.SHORTER, k) in keys[x] for x, y in ((a, b), (b, a)) for role, k in keys[y] if role == typos.NAME)
+            assert (patterns or shorter) == one_typo(a, b), (a, b)
