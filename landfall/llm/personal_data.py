@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ KINDS = ("email", "ip", "card", "phone")
 # Longest entity that the model adds; strict spans may be longer.
 MAX_LENGTH = 80
 
+# No kind of number has more digits than a payment card.
+MAX_DIGITS = 19
+
 # Texts that the model is fitted on.
 SAMPLE_ROWS = 4000
 
@@ -48,7 +52,8 @@ _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Longer numbers, and what can stand for the ``@`` of an address, for the model to judge.
-_NUMBER = re.compile(r"[(+]?[0-9][0-9 ().-]{5,60}[0-9]")
+_NUMBERS = re.compile(r"[(+]?[0-9][0-9 ().-]*[0-9]")
+_PIECE = re.compile(r"[^ ]+")
 _AT = re.compile(r" ?(?:@|\(at\)|\[at\]) ?")
 _NAME_END = re.compile(r"[A-Za-z0-9._%+-]{1,40}\Z")
 _HOST = re.compile(r"[A-Za-z0-9.-]{3,40}")
@@ -151,13 +156,16 @@ def loosened(text: str, span: Span) -> tuple[str, tuple[int, int]] | None:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Spans for the model to judge: loose matches, and their parts where they could be cut."""
+    """Spans for the model to judge: loose matches, and of a run of numbers every part between two blanks."""
     found = set()
-    for m in _NUMBER.finditer(text):
-        a, b = m.span()
-        found.add((a, b))
-        for gap in re.finditer(" ", m[0]):
-            found |= {(a, a + gap.start()), (a + gap.end(), b)}
+    for m in _NUMBERS.finditer(text):
+        pieces = [p.span() for p in _PIECE.finditer(text, *m.span())]
+        digits = [0, *accumulate(len(_digits(text[a:b])) for a, b in pieces)]
+        for i, (begin, _) in enumerate(pieces):
+            for j, (_, end) in enumerate(pieces[i : i + MAX_LENGTH], i + 1):
+                if end - begin > MAX_LENGTH or digits[j] - digits[i] > MAX_DIGITS:
+                    break
+                found.add((begin, end))
     for m in _AT.finditer(text):
         name = _NAME_END.search(text[max(0, m.start() - 40) : m.start()])
         host = _HOST.match(text, m.end())
