@@ -5,8 +5,9 @@ functions the signature keeps the smallest and the largest value, so each
 evaluation gives two samples.  Documents that agree in all values of a band
 become candidates: each is tied to the smallest document of its bucket, and
 the documents tied together, directly or through others, form a family.  Two
-documents at the threshold share no band with a probability of about 1e-5;
-those that do are in one family, so no further link can be lost.
+documents at the threshold share no band with a probability of about 1e-5, as
+the number of bands follows from the threshold; those that do are in one
+family, so no further link can be lost.
 
 Within a family all pairs are compared on their full shingle sets, but only
 links that join groups come out, so a family gives no more links than it has
@@ -21,6 +22,8 @@ document; an empty table gives no rows.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -34,8 +37,8 @@ from landfall.sources.store import materialize
 
 SHINGLE_WORDS = 5
 
-# 24 bands of 6 values: 72 hash functions with two values each.
-BANDS, BAND_VALUES = 24, 6
+# Values in a band, and how likely two documents at the threshold may share no band.
+BAND_VALUES, MISSED = 6, 1.2e-5
 
 # A block of a family holds about so many shingles and documents.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 400_000, 1024
@@ -43,15 +46,24 @@ BLOCK_SHINGLES, BLOCK_DOCUMENTS = 400_000, 1024
 # Up to so many members of families are broadcast to find their texts (about 40 bytes each).
 BROADCAST_MEMBERS = 1_000_000
 
-_FACTORS = mix(np.arange(1, BANDS * BAND_VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 
+def bands_for(percent: int) -> int:
+    """Bands that find all but ``MISSED`` of the pairs that share ``percent`` of their union."""
+    agree = (percent / 100) ** BAND_VALUES
+    return 1 if agree >= 1 else math.ceil(math.log(MISSED) / math.log1p(-agree))
+
+
+def hash_factors(bands: int) -> np.ndarray:
+    """One factor for each hash function; each function gives two values."""
+    return mix(np.arange(1, bands * BAND_VALUES // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 
-def min_max_signature(shingle_set: np.ndarray, step: int = 4096) -> np.ndarray:
+
+def min_max_signature(shingle_set: np.ndarray, factors: np.ndarray, step: int = 4096) -> np.ndarray:
     """Smallest and largest value of the set under each hash function, alternating."""
-    out = np.empty((len(_FACTORS), 2), np.uint64)
+    out = np.empty((len(factors), 2), np.uint64)
     out[:, 0], out[:, 1] = np.uint64(2**64 - 1), np.uint64(0)
     for i in range(0, len(shingle_set), step):
-        values = _FACTORS[:, None] * shingle_set[None, i : i + step]
+        values = factors[:, None] * shingle_set[None, i : i + step]
         np.minimum(out[:, 0], values.min(axis=1), out=out[:, 0])
         np.maximum(out[:, 1], values.max(axis=1), out=out[:, 1])
     return out.ravel()
@@ -59,8 +71,9 @@ def min_max_signature(shingle_set: np.ndarray, step: int = 4096) -> np.ndarray:
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One hash for each band; the band's number is part of it."""
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in signature.reshape(BANDS, BAND_VALUES).T:
+    bands = signature.reshape(-1, BAND_VALUES)
+    keys = np.arange(len(bands), dtype=np.uint64)
+    for column in bands.T:
         keys = mix(keys ^ column) + np.uint64(1)
     return keys
 
@@ -72,15 +85,17 @@ def shingle_sets(texts: pa.Array, length: int = SHINGLE_WORDS) -> list[np.ndarra
     return [shingles(words[a:b], length) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
-def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _signatures(docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
     """(id, n_shingles, set_a, set_b, bands): the set's 128-bit digest and its band keys."""
 
     def begin():
+        factors = hash_factors(bands_for(percent))
+
         def compute(texts: pa.Array) -> list[list]:
             sets = shingle_sets(texts)
             a = [int(mix(s).sum().astype(np.int64)) for s in sets]
             b = [int(mix(~s).sum().astype(np.int64)) for s in sets]
-            bands = [band_keys(min_max_signature(s)).astype(np.int64) if len(s) else None for s in sets]
+            bands = [band_keys(min_max_signature(s, factors)).astype(np.int64) if len(s) else None for s in sets]
             return [[len(s) for s in sets], a, b, bands]
 
         return compute
@@ -174,9 +189,9 @@ def near_duplicate_classes(
 
     Documents whose shingle sets share ``percent`` of their union are linked;
     ``component_id`` is the smallest id reachable by links, and the document
-    that has it is kept.  The bands are laid out for 80 percent or more.
+    that has it is kept.  Lower percentages take more bands.
     """
-    signed = materialize(_signatures(docs, id_col, text_col))
+    signed = materialize(_signatures(docs, percent, id_col, text_col))
     usable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     first = materialize(usable.groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     distinct = usable.join(first.select(F.col("first").alias("_f"), F.col("set_a").alias("_a"), F.col("set_b").alias("_b")),
