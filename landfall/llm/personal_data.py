@@ -1,4 +1,4 @@
-"""Find personal data with a semi-Markov conditional random field.
+"""Find personal data by scoring candidate spans and choosing the best set of them.
 
 The model scores whole candidate spans, not single characters: how a span
 looks, how long it is, how many digits it has, whether its check digit or its
@@ -9,7 +9,8 @@ total score, jointly choosing boundaries and kinds.  An entity has at most
 
 Spans that fit the strict form of an e-mail address, an IP address, a payment
 card or a phone number are always reported.  They also teach the model, which
-is fitted on a bounded sample of texts: as they stand, and once more written
+is fitted candidate by candidate on a bounded sample of texts, the first 20
+candidates of each: as they stand, and once more written
 in a looser way, as a phone number without its country code or an address
 with ``(at)``.  So it learns to find entities that the strict forms miss.
 
