@@ -56,11 +56,12 @@ def latest_per_key(loadable: DataFrame, entity: Entity) -> DataFrame:
     Output columns: ``_key``, ``_last`` (struct of lineage and raw source
     columns), ``_first`` (struct of ``source_file``, ``record_no``).
     """
-    last = F.struct(
-        F.col(SOURCE_FILE), F.col(RECORD_NO), *[F.col(c) for c in entity.source_columns]
-    )
+    place, contents = [F.col(SOURCE_FILE), F.col(RECORD_NO)], [F.col(c) for c in entity.source_columns]
+    last = F.struct(*place, *contents) if entity.ordered else F.struct(*contents, *place)
     first = F.struct(F.col(SOURCE_FILE), F.col(RECORD_NO))
-    return loadable.groupBy(clean_text(entity.key).alias("_key")).agg(
+    parts = [clean_text(k) for k in entity.keys]
+    key = parts[0] if len(parts) == 1 else F.struct(*[p.alias(k) for p, k in zip(parts, entity.keys)])
+    return loadable.groupBy(key.alias("_key")).agg(
         F.max(last).alias("_last"), F.min(first).alias("_first")
     )
 
@@ -95,6 +96,28 @@ def assign_surrogate_keys(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _winners(loadable: DataFrame, entity: Entity) -> DataFrame:
+    """The cleansed last record of each key, with the places of that and of its first record."""
+    latest = latest_per_key(loadable, entity)
+    flat = latest.select(
+        F.col("_last"),
+        F.col("_last.source_file").alias(WIN_FILE),
+        F.col("_last.record_no").alias(WIN_ROW),
+        F.col("_first.source_file").alias(FIRST_FILE),
+        F.col("_first.record_no").alias(FIRST_ROW),
+    )
+    return cleanse_fields(flat, entity, prefix="_last.")
+
+
+def current_rows(records: DataFrame, entity: Entity) -> DataFrame:
+    """The rows of the conformed table without surrogate keys.
+
+    Nothing is stored or numbered, so one aggregation gives them.  With
+    :meth:`Entity.only` just the columns in use are read and shuffled.
+    """
+    return _winners(records.where(keys_present(entity)), entity)
+
+
 @dataclass(frozen=True)
 class Conformed:
     """A conformed table and what was set aside while building it.
@@ -124,15 +147,7 @@ def conform(
     deduplication would run twice.
     """
     loadable, rejects = split_rejects(records, entity)
-    latest = latest_per_key(loadable, entity)
-    flat = latest.select(
-        F.col("_last"),
-        F.col("_last.source_file").alias(WIN_FILE),
-        F.col("_last.record_no").alias(WIN_ROW),
-        F.col("_first.source_file").alias(FIRST_FILE),
-        F.col("_first.record_no").alias(FIRST_ROW),
-    )
-    cleansed = cleanse_fields(flat, entity, prefix="_last.")
+    cleansed = _winners(loadable, entity)
     if checkpoint:
         cleansed = materialize(cleansed)
     numbered = assign_surrogate_keys(cleansed, entity.surrogate_key)

@@ -29,6 +29,27 @@ def money_sum(c: str, dtype: str = MONEY) -> Column:
     return F.when(~lost, total).try_cast(dtype)
 
 
+def money_part(c: str) -> Column:
+    """The total of a part of the amounts, for :func:`money_of_parts`: ``total`` is null if it is too large."""
+    wide = "decimal(38,2)"
+    return F.struct(money_sum(c, wide).alias("total"), (F.count(c) > 0).alias("any"))
+
+
+def money_of_parts(c: str, dtype: str = MONEY) -> Column:
+    """The total of all parts, exactly as if their amounts had been added at once.
+
+    A part that is too large makes the whole too large; it doesn't go missing.
+    """
+    lost = F.count_if(F.col(c)["any"] & F.col(c)["total"].isNull()) > 0
+    total = F.coalesce(F.try_sum(F.col(c)["total"]), F.when(F.count_if(F.col(c)["any"]) == 0, F.lit(0)))
+    return F.when(~lost, total).try_cast(dtype)
+
+
+def merged_money(c: str) -> Column:
+    """Parts of a total added up to a larger part."""
+    return F.struct(money_of_parts(c, "decimal(38,2)").alias("total"), F.coalesce(F.max(F.col(c)["any"]), F.lit(False)).alias("any"))
+
+
 def totals_by_file(records: DataFrame) -> DataFrame:
     """What became of each file's order records, in records and in exact net amount.
 
@@ -131,7 +152,7 @@ def orphan_product_orders(
 
 
 def completed_by_customer(fact: DataFrame) -> DataFrame:
-    """Completed orders and net revenue per fact customer id.
+    """Completed orders and net revenue (``net``, a part of the total) per fact customer id.
 
     The aggregation is partial before the shuffle, so an account holding a
     large share of the orders costs one row per map task.
@@ -139,7 +160,7 @@ def completed_by_customer(fact: DataFrame) -> DataFrame:
     return (
         fact.where(F.col("status") == "COMPLETED")
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("orders"), money_sum("net_amount").alias("net_revenue"))
+        .agg(F.count(F.lit(1)).alias("orders"), money_part("net_amount").alias("net"))
     )
 
 
@@ -155,12 +176,13 @@ def summary_rows(section: str, item: Column | str, metric: str, value: Column) -
 def cutover_summary(
     log: DataFrame,
     row_counts: DataFrame,
-    fact: DataFrame,
-    orphans: DataFrame,
+    fact: DataFrame | None = None,
+    orphans: DataFrame | None = None,
 ) -> DataFrame:
     """The GO / NO-GO summary as (section, item, metric, value) text rows.
 
-    ``orphans`` is a one-row frame with column ``orphan_orders``.
+    ``fact`` adds the control total of orders, and ``orphans``, a one-row
+    frame with column ``orphan_orders``, their orphans.
     """
     sev = log.agg(
         F.count_if(F.col("severity") == "ERROR").alias("e"),
@@ -188,6 +210,12 @@ def cutover_summary(
             )
         )
     )
+    rules_part = log.groupBy("rule_id").agg(F.count(F.lit(1)).alias("hits")).select(
+        F.inline(F.array(summary_rows("rules", F.col("rule_id"), "hits", F.col("hits"))))
+    )
+    common = verdict_part.unionByName(counts_part).unionByName(rules_part)
+    if fact is None or orphans is None:
+        return common
     total_part = control_total(fact).select(
         F.inline(
             F.array(
@@ -201,12 +229,4 @@ def cutover_summary(
     orphan_part = orphans.select(
         F.inline(F.array(summary_rows("orphans", "orders", "orphan_orders", F.col("orphan_orders"))))
     )
-    rules_part = log.groupBy("rule_id").agg(F.count(F.lit(1)).alias("hits")).select(
-        F.inline(F.array(summary_rows("rules", F.col("rule_id"), "hits", F.col("hits"))))
-    )
-    return (
-        verdict_part.unionByName(counts_part)
-        .unionByName(total_part)
-        .unionByName(orphan_part)
-        .unionByName(rules_part)
-    )
+    return common.unionByName(total_part).unionByName(orphan_part)

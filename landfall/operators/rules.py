@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import clean_text
@@ -61,6 +61,19 @@ def rule_scope(as_of: _dt.date | str) -> RuleScope:
     return RuleScope(as_of=F.lit(d), known=lambda c: F.col(known_flag(c)))
 
 
+def natural_key(entity: Entity) -> Column:
+    """The key of a conformed row as text; the parts of a longer key are joined by ``/``."""
+    if len(entity.keys) == 1:
+        return F.col(entity.key)
+    return F.concat(*[p for k in entity.keys for p in (F.lit("/"), F.col(k).cast("string"))][1:])
+
+
+def broken_rules(entity: Entity, scope: RuleScope, severity: str) -> Column:
+    """The ids of all rules of a severity that a conformed row breaks, ascending."""
+    hits = [F.when(r.fires(scope), F.lit(r.rule_id)) for r in entity.rules if r.severity == severity]
+    return F.array_sort(F.array_compact(F.array(*hits))) if hits else F.array().cast("array<string>")
+
+
 def violations(
     rows: DataFrame,
     entity: Entity,
@@ -70,7 +83,8 @@ def violations(
     """One row per (conformed row, broken rule).
 
     Columns: the exception columns plus ``rule_seq`` (the rule's position in
-    the entity's list, from 1), the surrogate key as ``_sk`` and any hidden
+    the entity's list, from 1), the surrogate key as ``_sk`` (null where rows
+    have none yet) and any hidden
     lineage columns of ``rows``.
     """
     rules = [r for r in entity.rules if rule_ids is None or r.rule_id in rule_ids]
@@ -94,8 +108,8 @@ def violations(
         )
     hidden = [c for c in rows.columns if c.startswith("_") and not c.startswith("_known_")]
     exploded = rows.select(
-        F.col(entity.surrogate_key).alias("_sk"),
-        F.col(entity.key).alias("natural_key"),
+        (F.col(entity.surrogate_key) if entity.surrogate_key in rows.columns else F.lit(None).cast("long")).alias("_sk"),
+        natural_key(entity).alias("natural_key"),
         *[c for c in hidden if c != "_loaded_at"],
         F.explode(F.array_compact(F.array(*hits))).alias("_v"),
     )
@@ -126,7 +140,8 @@ def key_rejections(rejects: DataFrame, entity: Entity) -> DataFrame:
         natural = F.lit(None).cast("string")
         bad = F.coalesce(F.col(entity.key), F.lit(""))
     else:
-        natural = clean_text(entity.key)
+        parts = [clean_text(k) for k in entity.keys]
+        natural = F.concat(*[p for part in parts for p in (F.lit("/"), part)][1:])
         bad = F.concat_ws(
             "/", *[F.coalesce(clean_text(c), F.lit("None")) for c in entity.required]
         )

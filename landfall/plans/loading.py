@@ -45,16 +45,19 @@ def conformed(spark: SparkSession, base_dir: str, entity: Entity) -> Conformed:
 
 
 def load_entity(
-    spark: SparkSession, base_dir: str, entity: Entity, out_dir: str | None = None
+    spark: SparkSession, base_dir: str, entity: Entity, out_dir: str | None = None, until: _dt.date | None = None
 ) -> DataFrame:
     """Build, write (replacing) and read back one conformed table.
 
+    ``until`` leaves out files dated later than that day.
+
     Also writes the entity's key rejects as exceptions and its
     ``target_rows`` / ``skipped_rows`` run-log lines.
     """
     store = LayerStore(spark, out_dir or workspace(spark, f"load_{entity.target_table}"))
     run_ts = now_utc()
-    c = conform(read_extract(spark, base_dir, entity), entity, run_ts)
+    records = read_extract(spark, base_dir, entity)
+    c = conform(records_until(records, until) if until else records, entity, run_ts)
     target = store.write(entity.target_table, c.rows)
     rejects = store.write(f"rejects_{entity.name}", rl.key_rejections(c.rejects, entity))
     run_id = f"LOAD-{run_ts:%Y%m%d-%H%M%S}"
@@ -210,21 +213,25 @@ def key_case_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every change of each customer across extract files as numbered versions.
+    """Every change of each customer across extract files as numbered versions."""
+    return version_history(read_extract(spark, base_dir, CUSTOMERS), CUSTOMERS)
+
+
+def version_history(records: DataFrame, e: Entity) -> DataFrame:
+    """Every change of each key across extract files as numbered versions.
 
-    A record opens a version when it is the customer's first or when any
+    A record opens a version when it is the key's first or when any
     cleansed attribute differs from the previous record's (NULL equals
-    NULL).  The walk never puts all records of one customer in one task:
-    records are grouped by (customer, file, block of 2**20 record numbers);
+    NULL).  The walk never puts all records of one key in one task:
+    records are grouped by (key, file, block of 2**20 record numbers);
     each record is compared with its predecessor inside its block, and the
-    first record of a block with the last record of the customer's previous
+    first record of a block with the last record of the key's previous
     block, found on a one-row-per-block summary.  Versions are numbered the
-    same way: counts per block, running sums per customer on the summary,
+    same way: counts per block, running sums per key on the summary,
     then row numbers within each block.
     """
-    e = CUSTOMERS
     key = e.key
-    loadable, _ = split_rejects(read_extract(spark, base_dir, e), e)
+    loadable, _ = split_rejects(records, e)
     recs = distinct_records(loadable).select(SOURCE_FILE, RECORD_NO, *e.source_columns)
     cleansed = cleanse_fields(
         recs.withColumnRenamed(SOURCE_FILE, "_sf").withColumnRenamed(RECORD_NO, "_rn"), e

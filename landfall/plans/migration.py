@@ -36,13 +36,14 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from landfall.accounts import ACCOUNT_ENTITIES
 from landfall.catalog import ENTITIES, ORDERS
 from landfall.operators import profile as prof
 from landfall.operators import reconcile as rec
 from landfall.operators import rules as rl
 from landfall.operators.conform import Conformed, conform
 from landfall.sources.csv import read_extract_csv, read_report_csv, write_report_csv
-from landfall.sources.extracts import distinct_records, read_extract, table_path
+from landfall.sources.extracts import distinct_records, read_extract, read_table, table_path
 from landfall.sources.store import LayerStore, workspace
 from landfall.specs import RECORD_NO, SOURCE_FILE, Entity, RunContext
 
@@ -127,8 +128,13 @@ class Migration:
         as_of: _dt.date | str = "2026-06-20",
         resume: bool = False,
         csv_dirs: dict[str, str] | None = None,
+        entities: tuple[Entity, ...] = ENTITIES,
     ):
-        """``csv_dirs`` names a folder of CSV files for each entity, to be read instead of ``base_dir``."""
+        """Migrate ``entities``, listed so that each comes after those that it refers to.
+
+        ``csv_dirs`` names a folder of CSV files for each entity, to be read instead of ``base_dir``.
+        """
+        self.entities = entities
         self.spark = spark
         self.base_dir = base_dir
         self.csv_dirs = csv_dirs
@@ -166,7 +172,7 @@ class Migration:
     def _inputs(self, as_of: _dt.date) -> str:
         """Digest of the run's parameters and of name, size and time of its input files."""
         seen = [as_of.isoformat()]
-        for e in ENTITIES:
+        for e in self.entities:
             if self.csv_dirs:
                 rows = self.spark.read.text(self.csv_dirs[e.name])
             else:
@@ -200,12 +206,16 @@ class Migration:
             return staged_records(
                 read_extract_csv(self.spark, self.csv_dirs[entity.name], entity.source_columns)
             )
+        if not entity.ordered:
+            return read_table(self.spark, self.base_dir, entity)
         return read_extract(self.spark, self.base_dir, entity)
 
     def stage(self, entity: Entity) -> DataFrame:
         return self._layer(
             entity.staging_table,
-            lambda: stage_records(distinct_records(self.raw(entity)), entity, self.ctx.run_ts),
+            lambda: stage_records(
+                distinct_records(self.raw(entity)) if entity.ordered else self.raw(entity), entity, self.ctx.run_ts
+            ),
         )
 
     def conform(self, entity: Entity) -> DataFrame:
@@ -225,15 +235,15 @@ class Migration:
         return self.store.read(f"rejects_{entity.name}")
 
     def validate(self) -> DataFrame:
-        dims = {e.name: self.conform(e) for e in ENTITIES}
+        dims = {e.name: self.conform(e) for e in self.entities}
 
         def build() -> DataFrame:
             scope = rl.rule_scope(self.ctx.as_of)
             viol = []
-            for e in ENTITIES:
+            for e in self.entities:
                 flagged = rl.with_reference_flags(dims[e.name], e, dims)
                 viol.append((e, rl.violations(flagged, e, scope)))
-            rej = [(e, self.rejects(e)) for e in ENTITIES]
+            rej = [(e, self.rejects(e)) for e in self.entities]
             return rl.exception_log(rej, viol, self.ctx.run_id, self.ctx.run_ts)
 
         return self._layer("exceptions", build)
@@ -243,7 +253,7 @@ class Migration:
 
         def build() -> DataFrame:
             rows = []
-            key_rules = [e.key_rule.rule_id for e in ENTITIES]
+            key_rules = [e.key_rule.rule_id for e in self.entities]
             per_entity = {
                 r["entity"]: r["n"]
                 for r in log.where(~F.col("rule_id").isin(*key_rules))
@@ -252,7 +262,7 @@ class Migration:
                 .collect()
             }
             layer_counts = None
-            for e in ENTITIES:
+            for e in self.entities:
                 for kind, df in (
                     ("staged", self.stage(e)),
                     ("target", self.conform(e)),
@@ -263,7 +273,7 @@ class Migration:
                     )
                     layer_counts = c if layer_counts is None else layer_counts.unionByName(c)
             counts = {r["k"]: r["n"] for r in layer_counts.collect()}
-            for e in ENTITIES:
+            for e in self.entities:
                 staged = counts[f"{e.name}/staged"]
                 target = counts[f"{e.name}/target"]
                 skipped = counts[f"{e.name}/skipped"]
@@ -289,9 +299,9 @@ class Migration:
         """
         if not self._report_done("reports/incomplete_columns"):
             if from_staging:
-                extracts = [(e, self.stage(e)) for e in ENTITIES]
+                extracts = [(e, self.stage(e)) for e in self.entities]
             else:
-                extracts = [(e, self.raw(e)) for e in ENTITIES]
+                extracts = [(e, self.raw(e)) for e in self.entities]
             p = prof.ordered_profile(prof.profile(self.spark, extracts, distinct=from_staging))
             self._write_report("reports/profile", p.coalesce(1))
             written = read_report_csv(self.spark, self.store.path("reports/profile"), PROFILE_SCHEMA)
@@ -332,19 +342,22 @@ class Migration:
     def summary(self) -> DataFrame:
         """The cutover summary from the written layers.
 
-        Orphan orders are the O-FK-01 exceptions of the log, which flag
-        exactly the fact rows whose customer is missing from the dimension.
+        The control total and the orphans are those of orders, if they are
+        migrated.  Orphan orders are the O-FK-01 exceptions of the log, which
+        flag exactly the fact rows whose customer is missing from the dimension.
         """
         log = self.validate()
+        if ORDERS not in self.entities:
+            return rec.cutover_summary(log, self.row_counts())
         orphans = log.agg(F.count_if(F.col("rule_id") == "O-FK-01").alias("orphan_orders"))
         return rec.cutover_summary(log, self.row_counts(), self.conform(ORDERS), orphans)
 
     def run(self) -> DataFrame:
         """Every step in order; returns the cutover summary."""
-        for e in ENTITIES:
+        for e in self.entities:
             self.stage(e)
         self.profile_report()
-        for e in ENTITIES:
+        for e in self.entities:
             self.conform(e)
         self.validate()
         self.run_log()
@@ -412,3 +425,18 @@ def profile_source_extracts(
     out = out_dir or workspace(spark, "profile_source_extracts")
     return Migration(spark, base_dir, out).profile_report(from_staging=False)
 
+
+
+def migrate_entities(
+    spark: SparkSession,
+    base_dir: str,
+    entities: tuple[Entity, ...] = ACCOUNT_ENTITIES,
+    out_dir: str | None = None,
+    as_of: str = "2026-06-20",
+) -> DataFrame:
+    """Migrate any entities from their configuration to the GO / NO-GO summary.
+
+    Writes one target table for each and the exception log.
+    """
+    out = out_dir or workspace(spark, "migrate_entities")
+    return Migration(spark, base_dir, out, as_of, entities=entities).summary()

@@ -30,6 +30,20 @@ def read_extract(spark: SparkSession, base_dir: str, entity: Entity) -> DataFram
     )
 
 
+def read_table(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
+    """A table of any types as text, every row a record of its own.
+
+    Such a table has no record order.  The numbers only tell its rows apart,
+    and become lasting when they are staged.
+    """
+    df = spark.read.parquet(table_path(base_dir, entity.raw_table))
+    return df.select(
+        F.lit(entity.raw_table).alias(SOURCE_FILE),
+        F.monotonically_increasing_id().alias(RECORD_NO),
+        *[F.col(c).cast("string").alias(c) for c in entity.source_columns],
+    )
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: identical landed copies collapse."""
     return df.dropDuplicates([SOURCE_FILE, RECORD_NO])

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql.types import DataType
@@ -107,6 +107,27 @@ class Entity:
     rules: tuple[Rule, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     ordinal: int = 0
+    # All columns of a key that has more than one; ``key`` is the first of them.
+    key_columns: tuple[str, ...] = ()
+    # False if the source has no record order, so that contents decide which of several records is loaded.
+    ordered: bool = True
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return self.key_columns or (self.key,)
+
+    def only(self, *names: str) -> "Entity":
+        """The entity cut down to these fields, its keys and required columns, so that nothing else is read.
+
+        Derived fields need those that they are computed from.
+        """
+        wanted = {*names, *self.keys, *self.required}
+        fields = tuple(f for f in self.fields if f.name in wanted)
+        sources = {f.source_column for f in fields if not f.derived} | {*self.keys, *self.required}
+        return replace(
+            self, fields=fields, source_columns=tuple(c for c in self.source_columns if c in sources),
+            rules=tuple(r for r in self.rules if r.value in wanted),
+        )
 
     def field(self, name: str) -> Field:
         for f in self.fields:

@@ -35,7 +35,7 @@ from landfall.operators.incremental import (
     append_partition,
     conformed_candidates,
 )
-from landfall.operators.reconcile import MONEY, money_sum
+from landfall.operators.reconcile import money_of_parts, money_part
 from landfall.sources.extracts import file_date, seconds_after_midnight, utc_day
 from landfall.sources.store import LayerStore, workspace
 from landfall.specs import EXTRACTED_AT, RECORD_NO, SOURCE_FILE
@@ -126,7 +126,7 @@ class _OrderFactStream:
             per_bucket = current.select(BUCKET).distinct().join(
                 done.groupBy(BUCKET).agg(
                     F.count(F.lit(1)).alias("completed_orders"),
-                    money_sum("net_amount").alias("completed_net_revenue"),
+                    money_part("net_amount").alias("completed_net"),
                 ),
                 BUCKET,
                 "left",
@@ -216,9 +216,7 @@ def stream_completed_revenue(
     per_bucket = spark.read.parquet(sink.store.path("revenue_by_bucket"))
     return per_bucket.agg(
         F.coalesce(F.sum("completed_orders"), F.lit(0)).cast("long").alias("completed_orders"),
-        F.coalesce(F.sum("completed_net_revenue"), F.lit(0)).cast(MONEY).alias(
-            "completed_net_revenue"
-        ),
+        money_of_parts("completed_net").alias("completed_net_revenue"),
     )
 
 
