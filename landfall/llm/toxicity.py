@@ -15,7 +15,12 @@ a sample of about that many beyond, drawn by a hash of their ids.  So the
 labels can be sent to the texts, which stay where they are.  The two curves are
 fitted on at most about ``CURVE_ROWS`` of them that the counts don't use.
 
-Defined results: a null or empty text has no evidence and gets a low score;
+The table of words grows with the labelled documents up to ``LEARN_ROWS``, so
+that many vocabularies side by side don't share bins.
+
+Defined results: texts of any length are scored whole; extra columns are
+ignored, and those named in ``carry`` may not be called ``score``,
+``predicted`` or ``passages``; a null or empty text has no evidence and gets a low score;
 rows without a label, or with a null one, teach nothing; a document labelled
 twice is toxic if one label says so; without any toxic label all scores are 0.
 """
@@ -32,9 +37,12 @@ from pyspark.sql import functions as F
 from landfall.llm.batches import map_texts
 from landfall.llm.words import ALPHANUMERIC, LOWER, hash_words, utf8
 
-# Bins of the tables of words and of word beginnings.
+# Bins of the table of word beginnings, and of words for few labelled documents.
 BINS = 1 << 19
 
+# Word bins for each labelled document: more documents bring more different words.
+BINS_PER_DOCUMENT = 16
+
 # Bytes of a word's beginning.
 STEM_BYTES = 4
 
@@ -56,7 +64,12 @@ SIGNIFICANT = 0.001
 _QUARTILES, _MEDIAN = 1.5725, 0.3665
 
 
-def word_bins(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def bins_for(documents: int) -> int:
+    """Bins of the word table that this many labelled documents need, a power of two."""
+    return max(BINS, 1 << (BINS_PER_DOCUMENT * min(documents, LEARN_ROWS) - 1).bit_length())
+
+
+def word_bins(texts: pa.Array, bins: int = BINS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(bin of the word, bin of its beginning, first word of each text) for runs of texts."""
     data, offsets = utf8(texts)
     start, end, words, owner = hash_words(data, offsets, ALPHANUMERIC)
@@ -67,7 +80,7 @@ def word_bins(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         stem = stem * np.uint64(257) + byte.astype(np.uint64)
     stem = (stem * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)
     bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-    return (words % np.uint64(BINS)).astype(np.int64), (stem % np.uint64(BINS)).astype(np.int64), bounds
+    return (words % np.uint64(bins)).astype(np.int64), (stem % np.uint64(BINS)).astype(np.int64), bounds
 
 
 @dataclass
@@ -88,11 +101,15 @@ class Toxicity:
         return np.log(p / (1 - p)) - np.log(self.share / (1 - self.share)) - COST
 
     def evidence(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Minus the log of how many passages as good a clean text of this length has.
+        """How much rarer the best passage is than clean texts of this length explain.
 
-        Beyond the bounds, more or less evidence says nothing new.
+        This is minus the log of how many passages as good such a text has, on
+        a scale that grows slower with its distance from 0 but never ends: of
+        two texts with strong evidence the stronger one still stands out, and
+        a few wrong labels far out don't bend the curve fitted on it.
         """
-        return np.clip(self.rate * (best - self.place) - np.log(np.maximum(words, 1)), -5, 20)
+        rare = self.rate * (best - self.place) - np.log(np.maximum(words, 1))
+        return np.sign(rare) * np.log1p(np.abs(rare))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -500, 500)))
@@ -128,27 +145,29 @@ def passages(scores: np.ndarray) -> list[tuple[float, int, int]]:
     return [(high - low, start, end) for low, high, start, end, _ in found]
 
 
-def _count_words(labelled: DataFrame) -> DataFrame:
+def _count_words(labelled: DataFrame, bins: int) -> DataFrame:
     """(bin, toxic, uses): texts of (text, toxic) that use each bin; beginnings follow the words."""
+    size = bins + BINS
 
     def count(batches):
         # One table for each task; its size doesn't depend on the rows.
-        sums = np.zeros((2, 2 * BINS), np.int64)
+        sums = np.zeros((2, size), np.int32)
         for batch in batches:
             label = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
             for i in range(0, len(batch), 500):
-                words, stems, bounds = word_bins(batch.column(0).slice(i, 500))
+                words, stems, bounds = word_bins(batch.column(0).slice(i, 500), bins)
                 text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                for at in (words, stems + BINS):
+                for at in (words, stems + bins):
                     # A word counts once for each text.
-                    text_and_bin = np.unique(text * (2 * BINS) + at)
-                    toxic = label[i + text_and_bin // (2 * BINS)]
+                    text_and_bin = np.unique(text * size + at)
+                    toxic = label[i + text_and_bin // size]
                     for row in (0, 1):
-                        sums[row] += np.bincount(text_and_bin[toxic == row] % (2 * BINS), minlength=2 * BINS)
+                        used, times = np.unique(text_and_bin[toxic == row] % size, return_counts=True)
+                        sums[row, used] += times.astype(np.int32)
         used = np.flatnonzero(sums.sum(axis=0))
         for i in range(0, len(used), 100_000):
             at = used[i : i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[1, at]), pa.array(sums[:, at].sum(axis=0))], ["bin", "toxic", "uses"])
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[1, at].astype(np.int64)), pa.array(sums[:, at].sum(axis=0))], ["bin", "toxic", "uses"])
 
     parts = labelled.select("text", "toxic").mapInArrow(count, "bin long, toxic long, uses long")
     return parts.groupBy("bin").agg(F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
@@ -159,7 +178,7 @@ def _best(docs: DataFrame, model, carry: list[str]) -> DataFrame:
         known = model.value
 
         def compute(texts: pa.Array) -> list[list]:
-            words, stems, bounds = word_bins(texts)
+            words, stems, bounds = word_bins(texts, len(known.uses))
             scores = known.scores(words, stems)
             found = [passages(scores[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
             best = np.array([max((s for s, _, _ in f), default=0.0) for f in found])
@@ -188,14 +207,15 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column) -> Toxicity:
     texts = docs.where(may_learn & F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64(F.lit(3), "text").alias("draw"))
     # Copies of a text stay on one side of the split.
     counted = texts.where("pmod(draw, 4) != 0").join(marks, "doc_id")
-    table = _count_words(counted).toPandas()
-    toxic, uses = np.zeros(2 * BINS, np.float32), np.zeros(2 * BINS, np.float32)
+    bins = bins_for(known)
+    table = _count_words(counted, bins).toPandas()
+    toxic, uses = np.zeros(bins + BINS, np.float32), np.zeros(bins + BINS, np.float32)
     toxic[table["bin"]], uses[table["bin"]] = table["toxic"], table["uses"]
-    share = float(toxic[:BINS].sum(dtype=np.float64) / max(uses[:BINS].sum(dtype=np.float64), 1))
+    share = float(toxic[:bins].sum(dtype=np.float64) / max(uses[:bins].sum(dtype=np.float64), 1))
     if not 0 < share < 1:
-        return Toxicity(toxic[:BINS], uses[:BINS], toxic[BINS:], share=1e-9 if share <= 0 else 0.5)
-    stems = (toxic[BINS:] + STEM_PRIOR * share) / (uses[BINS:] + STEM_PRIOR)
-    model = Toxicity(toxic[:BINS], uses[:BINS], stems.astype(np.float32), share)
+        return Toxicity(toxic[:bins], uses[:bins], toxic[bins:], share=1e-9 if share <= 0 else 0.5)
+    stems = (toxic[bins:] + STEM_PRIOR * share) / (uses[bins:] + STEM_PRIOR)
+    model = Toxicity(toxic[:bins], uses[:bins], stems.astype(np.float32), share)
 
     aside = max(1, -(-min(known, LEARN_ROWS) // (4 * CURVE_ROWS)))
     sample = texts.where(F.pmod("draw", F.lit(4 * aside)) == 0).join(marks, "doc_id")
