@@ -96,7 +96,7 @@ def assign_surrogate_keys(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _winners(loadable: DataFrame, entity: Entity) -> DataFrame:
+def winning_rows(loadable: DataFrame, entity: Entity) -> DataFrame:
     """The cleansed last record of each key, with the places of that and of its first record."""
     latest = latest_per_key(loadable, entity)
     flat = latest.select(
@@ -115,7 +115,7 @@ def current_rows(records: DataFrame, entity: Entity) -> DataFrame:
     Nothing is stored or numbered, so one aggregation gives them.  With
     :meth:`Entity.only` just the columns in use are read and shuffled.
     """
-    return _winners(records.where(keys_present(entity)), entity)
+    return winning_rows(records.where(keys_present(entity)), entity)
 
 
 @dataclass(frozen=True)
@@ -147,7 +147,7 @@ def conform(
     deduplication would run twice.
     """
     loadable, rejects = split_rejects(records, entity)
-    cleansed = _winners(loadable, entity)
+    cleansed = winning_rows(loadable, entity)
     if checkpoint:
         cleansed = materialize(cleansed)
     numbered = assign_surrogate_keys(cleansed, entity.surrogate_key)

@@ -1,23 +1,28 @@
-"""Incremental maintenance of a conformed table: merge batches, keep keys stable.
+"""Incremental maintenance of a conformed table: append changes, keep keys stable.
 
-A :class:`CurrentTable` holds one row per natural key in Parquet, partitioned
-by a hash bucket of the key.  Merging a batch rewrites only the buckets the
-batch touches (dynamic partition overwrite), so the table is never rebuilt
-from scratch:
+A :class:`CurrentTable` is a list of changes.  Merging a batch appends the
+rows that it adds or replaces as one new folder of Parquet files, and nothing
+else, however large the table is.  Each change carries a number, and reading
+takes the newest change of each key:
 
 * per key, the batch's last record (record order) is the candidate;
-* a candidate replaces the stored row only if it comes later in record order
+* a candidate replaces the current row only if it comes later in record order
   than the record that built the row, so a late-landing older file never
   overwrites newer data and re-merging a batch changes nothing;
 * keys new to the table get surrogate keys above the current maximum, in
   order of first appearance within the batch; stored keys never change.
 
-The merged buckets are stored before they overwrite the buckets they were
-read from, which also cuts the lineage between batches.
+The table's marker lists the folders that count.  It is switched in one step
+once a folder is complete, so a stop at any point loses nothing: the table is
+as it was before the batch or as it is after it, and the batch can be merged
+again.  :meth:`CurrentTable.compact` rewrites the changes as one folder when
+there are many; older folders stay for those who still read them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,149 +32,104 @@ from landfall.operators.conform import (
     WIN_FILE,
     WIN_ROW,
     assign_surrogate_keys,
-    cleanse_fields,
-    latest_per_key,
     split_rejects,
+    winning_rows,
 )
 from landfall.sources.store import LayerStore, materialize
-from landfall.specs import Entity
+from landfall.specs import RECORD_NO, SOURCE_FILE, Entity
+
+CHANGE = "_change"
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+#: Folders of changes that are read together before they are made one.
+COMPACT_AFTER = 50
 
 
 def conformed_candidates(records: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
     """(cleansed last record per key with lineage, rejected records) of a batch."""
     loadable, rejects = split_rejects(records, entity)
-    latest = latest_per_key(loadable, entity)
-    flat = latest.select(
-        F.col("_last"),
-        F.col("_last.source_file").alias(WIN_FILE),
-        F.col("_last.record_no").alias(WIN_ROW),
-        F.col("_first.source_file").alias(FIRST_FILE),
-        F.col("_first.record_no").alias(FIRST_ROW),
-    )
-    return cleanse_fields(flat, entity, prefix="_last."), rejects
+    return winning_rows(loadable, entity), rejects
 
 
 class CurrentTable:
-    """The current row of every key of an entity, stored in hash buckets."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        store: LayerStore,
-        entity: Entity,
-        name: str | None = None,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    """The current row of every key of an entity, stored as a list of changes."""
+
+    def __init__(self, spark: SparkSession, store: LayerStore, entity: Entity, name: str | None = None):
         self.spark = spark
         self.store = store
         self.entity = entity
         self.name = name or entity.target_table
-        self.buckets = buckets
 
-    @property
-    def path(self) -> str:
-        return self.store.path(self.name)
+    def _state(self) -> dict:
+        return self.store.marker(self.name) or {"folders": [], "max_key": 0, "changes": 0}
 
-    def exists(self) -> bool:
-        return self.store.exists(self.name)
+    def _folder(self, name: str) -> str:
+        return f"{self.store.root}/{self.name}/{name}"
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def bucket_of(self, key_col: str) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(key_col)), F.lit(self.buckets)).cast("int")
+    def exists(self) -> bool:
+        return bool(self._state()["folders"])
 
     def _columns(self) -> list[str]:
-        return [
-            self.entity.surrogate_key,
-            *[f.name for f in self.entity.fields],
-            "_loaded_at",
-            WIN_FILE,
-            WIN_ROW,
-            FIRST_FILE,
-            FIRST_ROW,
-        ]
-
-    def merge(self, candidates: DataFrame, loaded_at: object) -> list[int]:
-        """Merge cleansed candidates (one per key, with lineage); return touched buckets."""
+        fields = [f.name for f in self.entity.fields]
+        return [self.entity.surrogate_key, *fields, "_loaded_at", WIN_FILE, WIN_ROW, FIRST_FILE, FIRST_ROW]
+
+    def _nothing(self) -> DataFrame:
+        """A table without rows, with all columns."""
         e = self.entity
-        fields = [f.name for f in e.fields]
-        new = candidates.select(
-            *fields, WIN_FILE, WIN_ROW, FIRST_FILE, FIRST_ROW
-        ).withColumn(BUCKET, self.bucket_of(e.key))
-        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        meta = self.store.marker(self.name) or {}
-        if self.exists():
-            cur = self.read().where(F.col(BUCKET).isin(touched))
-            cur_max = cur.agg(F.max(e.surrogate_key)).first()[0] or 0
-        else:
-            cur = None
-            cur_max = 0
-        base = max(int(meta.get("max_key") or 0), int(cur_max))
-
-        if cur is None:
-            cur = new.limit(0).select(
-                F.lit(None).cast("long").alias(e.surrogate_key),
-                *fields,
-                F.lit(None).cast("timestamp").alias("_loaded_at"),
-                WIN_FILE,
-                WIN_ROW,
-                FIRST_FILE,
-                FIRST_ROW,
-                BUCKET,
-            )
-        n = new.select(*[F.col(c).alias(f"n_{c}") for c in new.columns])
-        c = cur.select(*[F.col(x).alias(f"c_{x}") for x in cur.columns])
-        j = n.join(c, n[f"n_{e.key}"] == c[f"c_{e.key}"], "full_outer")
-        newer = F.struct(F.col(f"n_{WIN_FILE}"), F.col(f"n_{WIN_ROW}")) > F.struct(
-            F.col(f"c_{WIN_FILE}"), F.col(f"c_{WIN_ROW}")
-        )
-        has_new = F.col(f"n_{e.key}").isNotNull()
-        has_cur = F.col(f"c_{e.key}").isNotNull()
-        take_new = has_new & (~has_cur | F.coalesce(newer, F.lit(False)))
-
-        def pick(x: str) -> F.Column:
-            return F.when(take_new, F.col(f"n_{x}")).otherwise(F.col(f"c_{x}"))
-
-        merged = j.select(
-            F.col(f"c_{e.surrogate_key}").alias(e.surrogate_key),
-            *[pick(x).alias(x) for x in fields],
-            F.when(take_new, F.lit(loaded_at).cast("timestamp"))
-            .otherwise(F.col("c__loaded_at"))
-            .alias("_loaded_at"),
-            pick(WIN_FILE).alias(WIN_FILE),
-            pick(WIN_ROW).alias(WIN_ROW),
-            F.when(has_cur, F.col(f"c_{FIRST_FILE}")).otherwise(F.col(f"n_{FIRST_FILE}")).alias(
-                FIRST_FILE
-            ),
-            F.when(has_cur, F.col(f"c_{FIRST_ROW}")).otherwise(F.col(f"n_{FIRST_ROW}")).alias(
-                FIRST_ROW
-            ),
-        )
-        keep = merged.where(F.col(e.surrogate_key).isNotNull())
-        fresh = assign_surrogate_keys(
-            merged.where(F.col(e.surrogate_key).isNull()).drop(e.surrogate_key), "_new_sk"
-        )
-        fresh = fresh.withColumn(e.surrogate_key, F.col("_new_sk") + F.lit(base)).drop("_new_sk")
-        out = keep.unionByName(fresh.select(*keep.columns)).withColumn(
-            BUCKET, self.bucket_of(e.key)
+        texts = ", ".join(f"{c} string" for c in e.source_columns)
+        none = self.spark.createDataFrame([], f"{SOURCE_FILE} string, {RECORD_NO} long, {texts}")
+        return winning_rows(none, e).select(
+            F.lit(None).cast("long").alias(e.surrogate_key), *[f.name for f in e.fields],
+            F.lit(None).cast("timestamp").alias("_loaded_at"), WIN_FILE, WIN_ROW, FIRST_FILE, FIRST_ROW,
+            F.lit(0).cast("long").alias(CHANGE),
         )
-        out = materialize(out.select(*self._columns(), BUCKET))
-        new_max = max(base, int(out.agg(F.max(e.surrogate_key)).first()[0] or 0))
-        self.store.set_marker(self.name, {"state": "writing", "max_key": base})
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
+
+    def changes(self) -> DataFrame:
+        """All stored changes, current or not, with their number ``_change``."""
+        folders = self._state()["folders"]
+        return self.spark.read.parquet(*[self._folder(f) for f in folders]) if folders else self._nothing()
+
+    def read(self) -> DataFrame:
+        """The newest change of each key."""
+        columns = [*self._columns(), CHANGE]
+        newest = F.max_by(F.struct(*columns), CHANGE).alias("row")
+        return self.changes().groupBy(F.col(self.entity.key).alias("_k")).agg(newest).select("row.*")
+
+    def merge(self, candidates: DataFrame, loaded_at: object) -> None:
+        """Merge cleansed candidates (one per key, with lineage)."""
+        e, state = self.entity, self._state()
+        fields = [f.name for f in e.fields]
+        new = candidates.select(*fields, WIN_FILE, WIN_ROW, FIRST_FILE, FIRST_ROW)
+        held = [e.surrogate_key, WIN_FILE, WIN_ROW, FIRST_FILE, FIRST_ROW]
+        old = self.read().select(F.col(e.key).alias("_k"), F.struct(*held).alias("_old"))
+        joined = new.join(old, new[e.key] == old["_k"], "left").drop("_k")
+        newer = F.struct(WIN_FILE, WIN_ROW) > F.struct(f"_old.{WIN_FILE}", f"_old.{WIN_ROW}")
+        known = F.col("_old").isNotNull()
+        changed = joined.where(~known | F.coalesce(newer, F.lit(False))).select(
+            *fields, F.lit(loaded_at).cast("timestamp").alias("_loaded_at"), WIN_FILE, WIN_ROW,
+            *[F.when(known, F.col(f"_old.{c}")).otherwise(F.col(c)).alias(c) for c in (FIRST_FILE, FIRST_ROW)],
+            "_old", F.lit(state["changes"] + 1).cast("long").alias(CHANGE),
         )
-        self.store.set_marker(self.name, {"state": "done", "max_key": new_max})
-        return touched
+        changed = materialize(changed)  # numbering reads it twice
+        if changed.isEmpty():
+            return
+        replaced = changed.where("_old is not null").withColumn(e.surrogate_key, F.col(f"_old.{e.surrogate_key}"))
+        added = assign_surrogate_keys(changed.where("_old is null"), "_number")
+        added = added.withColumn(e.surrogate_key, F.col("_number") + F.lit(state["max_key"])).drop("_number")
+        folder = f"changes-{uuid.uuid4().hex}"
+        replaced.unionByName(added).select(*self._columns(), CHANGE).write.parquet(self._folder(folder))
+        top = self.spark.read.parquet(self._folder(folder)).agg(F.max(e.surrogate_key)).first()[0]
+        self.store.set_marker(self.name, {
+            "folders": [*state["folders"], folder], "max_key": max(state["max_key"], top), "changes": state["changes"] + 1,
+        })
+        if len(state["folders"]) + 1 > COMPACT_AFTER:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current rows as one folder and switch to it."""
+        state, folder = self._state(), f"compact-{uuid.uuid4().hex}"
+        if state["folders"]:
+            self.read().write.parquet(self._folder(folder))
+            self.store.set_marker(self.name, state | {"folders": [folder]})
 
     def target(self) -> DataFrame:
         return self.read().select(*self.entity.target_columns)

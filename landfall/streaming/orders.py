@@ -12,10 +12,10 @@ a stopped job resumes without losing or repeating files.
   ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider,
   which keeps that state on disk.
 * The other jobs keep tables current with ``foreachBatch``: each micro-batch
-  is merged into a bucketed :class:`~landfall.operators.incremental.CurrentTable`
-  (a replayed micro-batch merges to the same state), and figures derived from
-  it are recomputed only for the buckets or landing days the micro-batch
-  touched.
+  appends its changes to a :class:`~landfall.operators.incremental.CurrentTable`
+  (a replayed micro-batch changes nothing).  Exceptions and totals are taken
+  from that table when they are read; volumes are recomputed only for the
+  landing days that a micro-batch touched.
 """
 
 from __future__ import annotations
@@ -30,12 +30,11 @@ from landfall.catalog import ORDERS
 from landfall.operators import rules as rl
 from landfall.operators.conform import keys_present
 from landfall.operators.incremental import (
-    BUCKET,
     CurrentTable,
     append_partition,
     conformed_candidates,
 )
-from landfall.operators.reconcile import money_of_parts, money_part
+from landfall.operators.reconcile import control_total
 from landfall.sources.extracts import file_date, seconds_after_midnight, utc_day
 from landfall.sources.store import LayerStore, workspace
 from landfall.specs import EXTRACTED_AT, RECORD_NO, SOURCE_FILE
@@ -90,48 +89,26 @@ def stream_stage_orders(
 
 
 class _OrderFactStream:
-    """Keeps the order fact current from micro-batches; optional derived views."""
+    """Keeps the order fact current from micro-batches.
 
-    def __init__(self, spark: SparkSession, out: str, exceptions: bool, revenue: bool):
+    What depends on the current orders alone, such as their exceptions and
+    totals, is taken from the fact whenever it is asked for, so it can't
+    differ from it, also after a stop.
+    """
+
+    def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
         self.store = LayerStore(spark, out)
         self.fact = CurrentTable(spark, self.store, ORDERS)
-        self.exceptions = exceptions
-        self.revenue = revenue
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         candidates, rejects = conformed_candidates(batch, ORDERS)
-        touched = self.fact.merge(candidates, _now())
+        self.fact.merge(candidates, _now())
         append_partition(
             rl.key_rejections(rejects, ORDERS).withColumn("batch", F.lit(batch_id)),
             self.store.path("rejects"),
             "batch",
         )
-        if not touched:
-            return
-        current = self.fact.read().where(F.col(BUCKET).isin(touched))
-        if self.exceptions:
-            v = rl.violations(current, ORDERS, rl.rule_scope("2026-06-20"), STREAM_ORDER_RULES)
-            found = v.select(*rl.EXCEPTION_COLUMNS, BUCKET)
-            # A row without a rule stands in each touched bucket, so that one
-            # whose last exception is gone is replaced too.
-            cleared = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-            append_partition(
-                found.unionByName(cleared, allowMissingColumns=True),
-                self.store.path("row_exceptions"),
-                BUCKET,
-            )
-        if self.revenue:
-            done = current.where(F.col("status") == "COMPLETED")
-            per_bucket = current.select(BUCKET).distinct().join(
-                done.groupBy(BUCKET).agg(
-                    F.count(F.lit(1)).alias("completed_orders"),
-                    money_part("net_amount").alias("completed_net"),
-                ),
-                BUCKET,
-                "left",
-            )
-            append_partition(per_bucket, self.store.path("revenue_by_bucket"), BUCKET)
 
     def rejects(self, schema: StructType) -> DataFrame:
         """Key rejects of all micro-batches; ``schema`` is that of the landed files.
@@ -154,11 +131,9 @@ def _fact_stream(
     job: str,
     out_dir: str | None,
     files_per_trigger: int,
-    exceptions: bool = False,
-    revenue: bool = False,
 ) -> _OrderFactStream:
     out = out_dir or workspace(spark, job, landing_dir)
-    sink = _OrderFactStream(spark, out, exceptions, revenue)
+    sink = _OrderFactStream(spark, out)
     stream = landed_stream(spark, landing_dir, schema, files_per_trigger)
     _run(stream.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     return sink
@@ -187,17 +162,13 @@ def stream_order_exceptions(
 ) -> DataFrame:
     """Order exceptions of the current order versions, plus key rejects.
 
-    Exceptions of a bucket are recomputed from its current rows whenever a
-    micro-batch touches it, so an exception of a replaced version disappears.
+    An exception of a replaced version disappears with it.
     """
     sink = _fact_stream(
-        spark, landing_dir, schema, "stream_order_exceptions", out_dir, files_per_trigger,
-        exceptions=True,
+        spark, landing_dir, schema, "stream_order_exceptions", out_dir, files_per_trigger
     )
     rejected = sink.rejects(schema).select(*rl.EXCEPTION_COLUMNS)
-    if not sink.store.exists("row_exceptions"):
-        return rejected
-    rows = spark.read.parquet(sink.store.path("row_exceptions")).where("rule_id IS NOT NULL")
+    rows = rl.violations(sink.fact.read(), ORDERS, rl.rule_scope("2026-06-20"), STREAM_ORDER_RULES)
     return rejected.unionByName(rows.select(*rl.EXCEPTION_COLUMNS))
 
 
@@ -210,14 +181,9 @@ def stream_completed_revenue(
 ) -> DataFrame:
     """Running control total: completed orders and their net revenue."""
     sink = _fact_stream(
-        spark, landing_dir, schema, "stream_completed_revenue", out_dir, files_per_trigger,
-        revenue=True,
-    )
-    per_bucket = spark.read.parquet(sink.store.path("revenue_by_bucket"))
-    return per_bucket.agg(
-        F.coalesce(F.sum("completed_orders"), F.lit(0)).cast("long").alias("completed_orders"),
-        money_of_parts("completed_net").alias("completed_net_revenue"),
+        spark, landing_dir, schema, "stream_completed_revenue", out_dir, files_per_trigger
     )
+    return control_total(sink.fact.read())
 
 
 class _VolumeSink:

@@ -25,7 +25,7 @@ LINEAGE_AND_ORDER_COLS = ["source_file", "record_no", "extracted_at", *ORDERS.so
 
 def test_late_older_file_never_overwrites(spark, tmp_path):
     store = LayerStore(spark, str(tmp_path))
-    table = CurrentTable(spark, store, ORDERS, buckets=4)
+    table = CurrentTable(spark, store, ORDERS)
     newer = orders(spark, [("oms_20240105.csv", 2, ("O1", "C", "P", None, "2", "1", "0", "shipped"))])
     older = orders(
         spark,
@@ -123,3 +123,44 @@ def test_streams(spark, tmp_path):
     # A restart with nothing new changes nothing.
     again = st.stream_stage_orders(spark, folder, schema, f"{out}/stage", files_per_trigger=1)
     assert again.count() == 6
+
+
+def stored_files(path) -> dict[str, int]:
+    return {str(f): f.stat().st_size for f in path.rglob("*.parquet")}
+
+
+def test_a_small_batch_writes_little_and_a_stop_loses_nothing(spark, tmp_path, monkeypatch):
+    """Orders made up for the test: 5,000 at first, then a batch of ten."""
+    store = LayerStore(spark, str(tmp_path))
+    table = CurrentTable(spark, store, ORDERS)
+    now = dt.datetime(2027, 1, 1, tzinfo=UTC)
+    many = [("oms_20240101.csv", n, (f"O{n}", "C", "P", None, "1", "1", "0", "pending")) for n in range(2, 5002)]
+    table.merge(conformed_candidates(orders(spark, many), ORDERS)[0], now)
+    keys = {r.order_id: r.order_key for r in table.target().collect()}
+    before = stored_files(tmp_path / ORDERS.target_table)
+
+    few = [("oms_20240102.csv", n, (f"O{n * 700}", "C", "P", None, "1", "1", "0", "shipped")) for n in range(1, 11)]
+    batch, _ = conformed_candidates(orders(spark, few), ORDERS)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(LayerStore, "set_marker", stop)
+        try:
+            table.merge(batch, now)
+        except RuntimeError:
+            pass
+    assert {r.order_id: r.order_key for r in table.target().collect()} == keys
+
+    table.merge(batch, now)
+    after = stored_files(tmp_path / ORDERS.target_table)
+    assert before.items() <= after.items()  # nothing stored is written again
+    assert spark.read.parquet(*[f for f in after if f not in before]).count() == 20  # the stopped try and the whole one
+    for _ in range(2):
+        got = {r.order_id: (r.order_key, r.status) for r in table.target().collect()}
+        assert len(got) == 5003 and keys.items() <= {k: v[0] for k, v in got.items()}.items()
+        assert len({v[0] for v in got.values()}) == 5003
+        assert sorted(k for k, v in got.items() if v[1] == "SHIPPED") == sorted(f"O{n * 700}" for n in range(1, 11))
+        table.compact()
+    assert len(table._state()["folders"]) == 1
