@@ -7,6 +7,8 @@ helpers of :mod:`landfall.operators.keys`.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,61 +200,77 @@ def credit_limit_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     return impute_credit_limits(known, dim.where(F.col("credit_limit").isNull()))
 
 
-def country_spelling_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Likely standard country for each unknown country spelling.
+# A country is suggested only if it is at least this likely.
+LIKELY_COUNTRY = 0.9
+
+# Customers of an average mix that each country's calling codes are smoothed with.
+CODE_PRIOR = 10.0
+
+# What a spelling as close as two different countries' names are says is 0; each hundredth beyond counts this much.
+SPELLING_WEIGHT = 0.2
+
+
+def _similarity(a: F.Column, b: F.Column) -> F.Column:
+    """1 for equal texts, down to 0 by the share of letters to change."""
+    return F.lit(1.0) - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b))
+
+
+def _calling_codes(known: DataFrame, names: list[str]) -> DataFrame:
+    """(code, says): how much more common a calling code is in each country than anywhere, as logarithms."""
+    counts = known.groupBy("code").agg(*[F.count_if(F.col("country") == n).alias(str(i)) for i, n in enumerate(names)])
+    rows = counts.collect()  # a code has three digits at most
+    sizes = [sum(r[str(i)] for r in rows) for i in range(len(names))]
+    found = []
+    for r in rows:
+        average = sum(r[str(i)] for i in range(len(names))) / sum(sizes)
+        shares = [(r[str(i)] + CODE_PRIOR * average) / (size + CODE_PRIOR) for i, size in enumerate(sizes)]
+        found.append((r.code, [math.log(share / average) for share in shares]))
+    return known.sparkSession.createDataFrame(found, "code string, says array<double>")
 
-    Each unknown spelling is compared, by normalised edit distance, with the
-    spellings the code set knows; the closest known spelling's country is
-    suggested, with its similarity and how many customers already use that
-    country.  The known spellings are the fixed code set, so the comparison
-    is an array expression per row rather than a join.
+
+def country_spelling_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likely standard country for each unknown country spelling, or null if none is likely.
+
+    The customers of known spellings show which calling codes each country
+    has.  The customers behind an unknown spelling then speak for a country
+    as far as their codes are more common there than anywhere.  A spelling
+    that is closer to a known one than the names of different countries are to
+    each other speaks for that country too, and one further away against it.
+    Both are added up as logarithms of odds, against the chance that the
+    spelling means none of the known countries.
     """
-    recs = distinct_records(read_extract(spark, base_dir, CUSTOMERS))
-    std = standardize_country("country")
-    known_names = sorted(set(COUNTRY_CODES.values()))
-    spellings = recs.select(
-        clean_text("country").alias("spelling"), std.alias("_std")
-    ).where(F.col("spelling").isNotNull())
-    unknown = (
-        spellings.where(~F.col("_std").isin(*known_names))
-        .groupBy("spelling")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-    cand = F.array(
-        *[F.struct(F.lit(k).alias("k"), F.lit(v).alias("v")) for k, v in COUNTRY_CODES.items()]
-    )
-    low = F.lower(F.col("spelling"))
-    scored = F.transform(
-        cand,
-        lambda s: F.struct(
-            (
-                F.lit(1.0)
-                - F.levenshtein(low, s["k"]) / F.greatest(F.length(low), F.length(s["k"]))
-            ).alias("similarity"),
-            s["k"].alias("known_spelling"),
-            s["v"].alias("country"),
-        ),
-    )
-    best = F.array_max(scored)
-    usage = (
-        spellings.where(F.col("_std").isin(*known_names))
-        .groupBy(F.col("_std").alias("_c"))
-        .agg(F.count(F.lit(1)).alias("country_records"))
-    )
-    picked = unknown.select(
-        "spelling",
-        "records",
-        best["country"].alias("suggested_country"),
-        best["known_spelling"].alias("closest_known_spelling"),
-        best["similarity"].alias("similarity"),
-    )
-    return picked.join(usage, picked["suggested_country"] == usage["_c"], "left").select(
-        "spelling",
-        "records",
-        "suggested_country",
-        "closest_known_spelling",
-        "similarity",
-        F.coalesce("country_records", F.lit(0)).alias("country_records"),
+    names = sorted(set(COUNTRY_CODES.values()))
+    records = distinct_records(read_extract(spark, base_dir, CUSTOMERS)).select(
+        clean_text("country").alias("spelling"), standardize_country("country").alias("country"),
+        F.nullif(F.regexp_extract("phone", r"^\s*\+([0-9]{1,3})", 1), F.lit("")).alias("code"),
+    ).where("spelling is not null")
+    is_known = F.col("country").isin(*names)
+    codes = _calling_codes(records.where(is_known & F.col("code").isNotNull()), names)
+
+    per_code = records.where(~is_known).groupBy("spelling", "code").agg(F.count(F.lit(1)).alias("n"))
+    heard = per_code.join(F.broadcast(codes), "code", "left")
+    customers = [F.coalesce(F.sum(F.col("n") * F.get("says", F.lit(i))), F.lit(0.0)) for i in range(len(names))]
+    unknown = heard.groupBy("spelling").agg(F.sum("n").alias("records"), F.array(*customers).alias("customers"))
+
+    apart = [(a, b) for a, x in COUNTRY_CODES.items() for b, y in COUNTRY_CODES.items() if x < y]
+    chance = F.greatest(*[_similarity(F.lit(a), F.lit(b)) for a, b in apart])
+    low = F.lower("spelling")
+    options = []
+    for i, name in enumerate(names):
+        known = [k for k, v in COUNTRY_CODES.items() if v == name]
+        closest = F.array_max(F.array(*[F.struct(_similarity(low, F.lit(k)).alias("similarity"), F.lit(k).alias("k")) for k in known]))
+        odds = F.get("customers", F.lit(i)) + 100 * SPELLING_WEIGHT * (closest["similarity"] - chance)
+        options.append(F.struct(F.least(odds, F.lit(500.0)).alias("odds"), F.lit(name).alias("country"), closest.alias("closest")))
+    scored = unknown.select("spelling", "records", F.array(*options).alias("options"))
+    best = F.array_max("options")
+    total = F.aggregate("options", F.lit(1.0), lambda a, o: a + F.exp(o["odds"]))
+    likely = scored.select("spelling", "records", best.alias("best"), (F.exp(best["odds"]) / total).alias("probability"))
+    return likely.select(
+        "spelling", "records",
+        F.when(F.col("probability") >= LIKELY_COUNTRY, F.col("best.country")).alias("suggested_country"),
+        "probability",
+        F.col("best.closest.k").alias("closest_known_spelling"),
+        F.col("best.closest.similarity").alias("similarity"),
     )
 
 

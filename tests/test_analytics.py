@@ -14,6 +14,7 @@ from landfall.operators.graph import connected_components, star_edges
 from landfall.plans import analytics
 from landfall.plans.loading import conformed
 from landfall.catalog import CUSTOMERS, ORDERS
+from tests.raw_tables import write_extracts
 
 
 def union_find_components(nodes, links):
@@ -118,11 +119,23 @@ def test_credit_imputation_beats_global_median(spark, data_dir):
     assert err.model <= err.base * 1.05
 
 
-def test_spelling_suggestions(spark, data_dir):
-    base = os.path.join(data_dir, "sf0.01")
-    got = {r.spelling: r for r in analytics.country_spelling_resolution(spark, base).collect()}
-    assert "Atlantis" in got and "Deutschland" in got
-    assert all(0.0 <= r.similarity <= 1.0 for r in got.values())
+def test_spelling_suggestions(spark, data_dir, tmp_path):
+    """Customers made up for the test: only those behind a spelling can tell that it means Spain or India."""
+    codes = {"Spain": "34", "India": "91", "Brazil": "55", "USA": "1", "China": "86"}
+    people = [(country, f"+{code}-555-{n}") for country, code in codes.items() for n in range(40)]
+    people += [("Espana", f"+34-555-{n}") for n in range(8)] + [("Bharat", f"+91-555-{n}") for n in range(8)]
+    people += [("Brasil", None), ("Untied States", "5551234567")]
+    people += [("Atlantis", f"+{code}-555-{n}") for code in codes.values() for n in range(3)]
+    people += [("Deutschland", f"+49-555-{n}") for n in range(9)]
+    base = write_extracts(spark, str(tmp_path), {"customers": [
+        ("20240101", i, {"customer_id": f"C{i}", "country": c, "phone": p}) for i, (c, p) in enumerate(people, 2)
+    ]})
+    got = {r.spelling: r.suggested_country for r in analytics.country_spelling_resolution(spark, base).collect()}
+    assert got == {
+        "Espana": "Spain", "Bharat": "India", "Brasil": "Brazil", "Untied States": "USA", "Atlantis": None, "Deutschland": None,
+    }
+    real = analytics.country_spelling_resolution(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert {r.spelling: r.suggested_country for r in real if r.spelling in ("Atlantis", "Deutschland")} == {"Atlantis": None, "Deutschland": None}
 
 
 def test_top_values_bounds(spark, data_dir):
