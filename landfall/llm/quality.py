@@ -47,8 +47,8 @@ CLASSES = ("[a-z]+", "[A-Z]+", "[0-9]+", "[^\\x00-\\x7F]+", "[.,;:!?'\"()-]+")
 #: Most common words of a language that are compared.
 COMMON_WORDS = 20
 
-#: Characters at the ends of a word that don't belong to it.
-PUNCTUATION = ".,;:!?'\"()"
+#: What separates the words that are compared.
+BETWEEN = "[.,;:!?'\"() \t-\r]+"
 
 #: Least share of all documents for a language to have its own reference.
 LANGUAGE_SHARE = 0.001
@@ -84,11 +84,10 @@ def repeated_words(tokens: Column) -> Column:
     def starts(found: Column) -> Column:
         """Places of repeated windows in order: equal windows are neighbours once sorted."""
         ordered = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return _let(ordered, lambda s: F.sort_array(F.array_compact(F.transform(s, lambda e, k: F.when(
-            F.coalesce(F.get(s, k - 1)["h"] == e["h"], F.lit(False))
-            | F.coalesce(F.get(s, k + 1)["h"] == e["h"], F.lit(False)),
-            e["i"],
-        )))))
+        equal = _let(ordered, lambda s: F.zip_with(
+            s, F.slice(s, 2, windows), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"]))
+        ))
+        return F.sort_array(F.array_distinct(F.flatten(F.array_compact(equal))))
 
     def covered(at: Column) -> Column:
         """Words in the windows, where overlapping ones count once."""
@@ -109,33 +108,48 @@ def class_counts(text: Column, classes: tuple[str, ...] = CLASSES) -> Column:
     def counts(rest: Column, left: tuple[str, ...]) -> Column:
         if not left:
             return F.array(F.length(rest).cast("long"))
-        return _let(F.regexp_replace(rest, left[0], ""), lambda after: F.concat(
-            F.array((F.length(rest) - F.length(after)).cast("long")), counts(after, left[1:])
-        ))
 
-    return _let(F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, ""), lambda t: counts(t, classes))
+        def counted(after: Column) -> Column:
+            # White space goes after the largest kind, when little is left to search.
+            more = counts(after, left[1:]) if left is not classes else _let(
+                F.regexp_replace(after, BLANKS, ""), lambda solid: counts(solid, left[1:])
+            )
+            return F.concat(F.array((F.length(rest) - F.length(after)).cast("long")), more)
+
+        return _let(F.regexp_replace(rest, left[0], ""), counted)
+
+    return counts(F.coalesce(text, F.lit("")), classes)
 
 
-def plain_word(word: Column) -> Column:
-    """A word as it is compared: in lower case, without punctuation at its ends."""
-    return F.btrim(F.lower(word), F.lit(PUNCTUATION))
+def spaced(text: Column) -> Column:
+    """A text in lower case without punctuation, with two spaces before and after each word."""
+    return F.regexp_replace(F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))), F.lit(" ")), BETWEEN, "  ")
 
 
-def common_counts(tokens: Column, common: Column) -> Column:
+def common_counts(text: Column, common: Column) -> Column:
     """How often each of the ``common`` words occurs, then how many words are none of them."""
-    places = F.array_remove(F.transform(tokens, lambda w: F.array_position(common, plain_word(w))), F.lit(0).cast("long"))
-    return _let(places, lambda at: F.concat(
-        F.transform(common, lambda _, k: (F.size(at) - F.size(F.array_remove(at, (k + 1).cast("long")))).cast("long")),
-        F.array((F.size(tokens) - F.size(at)).cast("long")),
-    ))
+
+    def times(t: Column, piece: Column) -> Column:
+        """Occurrences of a piece of text, which never overlap."""
+        return ((F.octet_length(t) - F.octet_length(F.replace(t, piece, F.lit("")))) / F.octet_length(piece)).cast("long")
+
+    def counts(t: Column) -> Column:
+        found = F.transform(common, lambda w: times(t, F.concat(F.lit(" "), w, F.lit(" "))))
+        total = times(t, F.lit("  ")) - 1
+        return _let(found, lambda n: F.concat(n, F.array(total - F.aggregate(n, F.lit(0).cast("long"), lambda a, b: a + b))))
+
+    return _let(spaced(text), counts)
 
 
 def jensen_shannon(a: Column, b: Column) -> Column:
     """Distance between two histograms of counts, from 0 to 1; 0 if one is empty."""
 
     def shares(counts: Column) -> Column:
-        total = F.aggregate(counts, F.lit(0.0), lambda s, x: s + x)
-        return _let(total, lambda t: F.transform(counts, lambda x: F.try_divide(x.cast("double"), t)))
+        def divided(n: Column) -> Column:
+            total = F.aggregate(n, F.lit(0.0), lambda s, x: s + x)
+            return _let(total, lambda t: F.transform(n, lambda x: F.try_divide(x.cast("double"), t)))
+
+        return _let(counts, divided)
 
     def part(x: Column, y: Column) -> Column:
         return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(F.lit(0.0))
@@ -164,13 +178,13 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     texts = docs.select(_language(docs, lang_col).alias("lang"), F.col(text_col).alias("text"))
     everywhere = F.explode(F.array_distinct(F.array("lang", F.lit(None).cast("string")))).alias("lang")
 
-    found = texts.select("lang", F.explode(words(F.col("text"))).alias("word")).groupBy("lang", "word")
-    spelled = materialize(found.agg(F.count(F.lit(1)).alias("n")))
-    plain = spelled.select(everywhere, plain_word(F.col("word")).alias("word"), "n").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    found = texts.select("lang", F.explode(F.split(F.trim(spaced(F.col("text"))), "  ")).alias("word")).where("word <> ''")
+    counted = materialize(found.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
+    plain = counted.select(everywhere, "word", "n").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = plain.where("word <> ''").select("lang", "word", "n", rank.alias("rank")).where(F.col("rank") <= COMMON_WORDS)
+    top = plain.select("lang", "word", "n", rank.alias("rank")).where(F.col("rank") <= COMMON_WORDS)
     ranked = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
-    total = spelled.select(everywhere, "n").groupBy("lang").agg(F.sum("n").alias("total"))
+    total = counted.select(everywhere, "n").groupBy("lang").agg(F.sum("n").alias("total"))
 
     kinds = len(CLASSES) + 1
     sums = [F.sum(F.get("c", F.lit(k))).alias(f"c{k}") for k in range(kinds)]
@@ -205,17 +219,18 @@ def quality(docs: DataFrame, carry: list[str], text_col: str = "text", lang_col:
         _language(docs, lang_col).alias("_lang"),
         F.coalesce(F.col(text_col), F.lit("")).alias("_text"),
     )
-    split = rows.join(references, F.col("_lang").eqNullSafe(F.col("lang")), "left").withColumn("_words", words(F.col("_text")))
-    lines = F.filter(F.split("_text", "\n"), lambda x: F.regexp_replace(x, BLANKS, "") != "")
+    split = rows.join(references, F.col("_lang").eqNullSafe(F.col("lang")), "left")
+    split = split.withColumn("_words", words(F.col("_text"))).withColumn("_classes", class_counts(F.col("_text")))
+    lines = F.filter(F.split("_text", "\n"), lambda x: F.btrim(x, F.lit(" \t\n\v\f\r")) != "")
     counted = split.select(
         *held,
         F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.aggregate("_classes", F.lit(0).cast("long"), lambda a, b: a + b).alias("word_chars"),
         F.regexp_count("_text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("_words")).alias("n_repeat_words"),
-        jensen_shannon(class_counts(F.col("_text")), F.col("class_counts")).alias("class_distance"),
-        jensen_shannon(common_counts(F.col("_words"), F.col("common")), F.col("word_counts")).alias("word_distance"),
+        jensen_shannon(F.col("_classes"), F.col("class_counts")).alias("class_distance"),
+        jensen_shannon(common_counts(F.col("_text"), F.col("common")), F.col("word_counts")).alias("word_distance"),
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     unlike = [
