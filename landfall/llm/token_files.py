@@ -142,22 +142,14 @@ class WordCache:
 
     The tokenizer splits at white space before anything else, so a text's ids
     are those of its parts in a row.  New parts are encoded many at a time.
-
-    Parts are remembered in two generations of about ``limit`` each.  When the
-    younger one is full, the older one is forgotten, but for what has been
-    used since.  So words that come once don't pile up in memory, and common
-    ones are never encoded again.  Parts longer than ``LONGEST`` aren't kept.
     """
 
-    LONGEST = 100
-
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         (self.between,) = self._ids(_BETWEEN)
 
     def _ids(self, text: str) -> np.ndarray:
@@ -175,19 +167,12 @@ class WordCache:
         """The ids of each text as little-endian 32-bit integers."""
         parts = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > self.limit:
-            self.older, self.known = self.known, {}
-        missing = set().union(*parts).difference(self.known)
-        again = missing.intersection(self.older)
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        new = list(missing.difference(again))
+            self.known.clear()
+        new = list(set().union(*parts).difference(self.known))
         for i in range(0, len(new), 100):
             some = new[i : i + 100]
             self.known.update(zip(some, self._encode_parts(some)))
-        codes = [b"".join(map(self.known.__getitem__, words)) for words in parts]
-        for word in new:
-            if len(word) > self.LONGEST:
-                del self.known[word]
-        return codes
+        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
 
 @lru_cache(maxsize=1)
