@@ -8,20 +8,22 @@ total score, jointly choosing boundaries and kinds.  An entity has at most
 ``MAX_LENGTH`` characters, which bounds the work.
 
 Spans that fit the strict form of an e-mail address, an IP address, a payment
-card or a phone number are always reported.  They also teach the model, which
-is fitted candidate by candidate on a bounded sample of texts, the first 20
-candidates of each: as they stand, and once more written
-in a looser way, as a phone number without its country code or an address
-with ``(at)``.  So it learns to find entities that the strict forms miss.
-
-Defined results: a null text is an empty one; repeated rows are each searched;
-an empty table gives no rows; without any strict span to learn from, only
-strict spans are reported.
+card or a phone number are always reported.  They also teach the model, a
+semi-Markov conditional random field: as they stand, and once more written in
+a looser way, as a phone number without its country code or an address with
+``(at)``.  So it learns to find entities that the strict forms miss.  Fitting
+makes the true set of spans likely among all sets of candidates that don't
+overlap.  It uses a bounded sample of the texts; every text is searched.
+
+Defined results: a null text is an empty one; a text of any length is searched
+whole; repeated rows are each searched; an empty table gives no rows; without
+any strict span to learn from, only strict spans are reported.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from itertools import accumulate
 
@@ -44,6 +46,12 @@ MAX_DIGITS = 19
 # Texts that the model is fitted on.
 SAMPLE_ROWS = 4000
 
+# Groups of overlapping candidates in these texts that the model is fitted on.
+SAMPLE_GROUPS = 10_000
+
+# Where fitting cuts a longer group, such as a table of numbers, in characters.
+GROUP_LENGTH = 160
+
 # A span is added if its score beats leaving its characters out by this much.
 MARGIN = 2.0
 
@@ -62,6 +70,9 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 Span = tuple[int, int, str]
 
+#: Overlapping candidates by end: begin, end, true kind or an empty string, and features.
+Example = list[tuple[int, int, str, list[str]]]
+
 
 def luhn(digits: str) -> bool:
     total = 0
@@ -201,60 +212,125 @@ def decode(text: str, weights: dict[tuple[str, str], float], spans: list[tuple[i
     return out[::-1]
 
 
-def fit(texts: list[str], rounds: int = 200, rate: float = 0.5, decay: float = 1e-3) -> dict[tuple[str, str], float]:
-    """Weights of (kind, feature): the likelihood of the strict spans among all candidates.
+def _truth(text: str) -> dict[tuple[int, int], str]:
+    """The strict spans that a set of segments can hold: of two that overlap, the first."""
+    out, done = {}, 0
+    for begin, end, kind in strict_spans(text):
+        if begin >= done and end - begin <= MAX_LENGTH:
+            out[begin, end] = kind
+            done = end
+    return out
+
 
-    Each candidate is an entity of one kind or none.  Candidates that overlap
-    a strict span without being one teach where entities begin and end.
+def _groups(text: str, truth: dict[tuple[int, int], str]) -> list[list[tuple[int, int]]]:
+    """Candidates and true spans, by end, in groups that don't overlap each other."""
+    groups, done = [], 0
+    for span in sorted({*candidates(text), *truth}):
+        if span[0] >= done or span[1] - groups[-1][0][0] > GROUP_LENGTH:
+            groups.append([])
+        groups[-1].append(span)
+        done = max(done, span[1])
+    return [sorted(g, key=lambda s: (s[1], s[0])) for g in groups]
+
+
+def examples(text: str) -> list[Example]:
+    """What the model learns from a text: groups of overlapping candidates, with the true kind of each.
+
+    Every strict span also gives a group in which it is written in a looser way.
     """
-    rows: Counter = Counter()
-    for text in texts:
-        strict = {(a, b): kind for a, b, kind in strict_spans(text)}
-        for span in {*candidates(text), *(s for s in strict if s[1] - s[0] <= MAX_LENGTH)}:
-            rows[tuple(features(text, span)), strict.get(span, "")] += 1
-        for (a, b), kind in strict.items():
-            if b - a <= MAX_LENGTH and (other := loosened(text, (a, b, kind))):
-                rows[tuple(features(*other)), kind] += 1
-    if not any(kind for _, kind in rows):
+    truth = _truth(text)
+    out = [[(*s, truth.get(s, ""), features(text, s)) for s in g] for g in _groups(text, truth)]
+    for (a, b), kind in truth.items():
+        first = max(0, a - GROUP_LENGTH)
+        other = loosened(text[first : b + GROUP_LENGTH], (a - first, b - first, kind))
+        if other:
+            near, span = other
+            known = {s: k for s, k in _truth(near).items() if s[1] <= span[0] or span[1] <= s[0]} | {span: kind}
+            out += [[(*s, known.get(s, ""), features(near, s)) for s in g] for g in _groups(near, known) if span in g]
+    return out
+
+
+class Segmentations:
+    """All sets of non-overlapping candidates of many groups, summed by dynamic programming.
+
+    ``groups`` lists the (begin, end) of each group's candidates by end.  The
+    groups are walked side by side, one candidate of each at a time.
+    """
+
+    def __init__(self, groups: list[list[tuple[int, int]]]):
+        sizes = np.array([len(g) for g in groups])
+        rows, sums = np.cumsum(sizes) - sizes, np.cumsum(sizes + 1) - sizes - 1
+        before = np.array([bisect_right([s[1] for s in g[:i]], s[0]) for g in groups for i, s in enumerate(g)])
+        self._steps = []
+        for i in range(sizes.max()):
+            open_groups = np.flatnonzero(sizes > i)
+            row = rows[open_groups] + i
+            self._steps.append((row, sums[open_groups] + i, sums[open_groups] + before[row]))
+        self._last = sums + sizes
+
+    def sum(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log of the summed exponential scores of each group's sets, and how likely each candidate is in one."""
+        total = np.zeros(self._last[-1] + 1)
+        for row, skip, take in self._steps:
+            total[skip + 1] = np.logaddexp(total[skip], total[take] + scores[row])
+        flow, chance = np.zeros_like(total), np.empty_like(scores)
+        flow[self._last] = 1.0
+        for row, skip, take in reversed(self._steps):
+            chance[row] = flow[skip + 1] * np.exp(total[take] + scores[row] - total[skip + 1])
+            flow[skip] += flow[skip + 1] - chance[row]
+            flow[take] += chance[row]
+        return total[self._last], chance
+
+
+def fit(groups: list[Example], rounds: int = 150, rate: float = 0.5, decay: float = 1e-3) -> dict[tuple[str, str], float]:
+    """Weights of (kind, feature) that make the true segmentation of every group likely among all of them.
+
+    A segmentation is a set of candidates that don't overlap, each with a
+    kind; its score is the sum of theirs, and leaving characters out scores
+    nothing.  So candidates compete with all that they overlap.
+    """
+    counts = Counter(tuple((a - g[0][0], b - g[0][0], kind, tuple(seen)) for a, b, kind, seen in g) for g in groups)
+    rows = [row for g in counts for row in g]
+    if not any(kind for _, _, kind, _ in rows):
         return {}
-    names = sorted({f for seen, _ in rows for f in seen})
+    names = sorted({f for *_, seen in rows for f in seen})
     number = {f: i for i, f in enumerate(names)}
-    x = np.array([[number[f] for f in seen] for seen, _ in rows])
-    y = np.array([["", *KINDS].index(kind) for _, kind in rows])
-    n = np.array(list(rows.values()), dtype=float)
-    w = np.zeros((len(names), 1 + len(KINDS)))
+    x = np.array([[number[f] for f in seen] for *_, seen in rows])
+    true = np.array([[kind == k for k in KINDS] for _, _, kind, _ in rows], dtype=float)
+    share = np.repeat(np.array(list(counts.values())) / len(groups), [len(g) for g in counts])
+    sets = Segmentations([[row[:2] for row in g] for g in counts])
+    w = np.zeros((len(KINDS), len(names)))
     squares = np.full_like(w, 1e-8)
     for _ in range(rounds):
-        z = w[x].sum(axis=1)
-        p = np.exp(z - z.max(axis=1, keepdims=True))
-        p /= p.sum(axis=1, keepdims=True)
-        p[np.arange(len(y)), y] -= 1
+        z = np.stack([v[x].sum(axis=1) for v in w], axis=1)
+        best = np.logaddexp.reduce(z, axis=1)
+        _, chance = sets.sum(best)
+        miss = (chance[:, None] * np.exp(z - best[:, None]) - true) * share[:, None]
         slope = decay * w
-        np.add.at(slope, x.ravel(), np.repeat(p * (n / n.sum())[:, None], x.shape[1], axis=0))
+        for k, column in enumerate(miss.T):
+            slope[k] += np.bincount(x.ravel(), np.repeat(column, x.shape[1]), len(names))
         squares += slope * slope
         w -= rate * slope / np.sqrt(squares)
-    # Scores are relative to leaving the span out.
-    return {(k, f): float(w[i, j + 1] - w[i, 0]) for i, f in enumerate(names) for j, k in enumerate(KINDS)}
+    return {(k, f): float(w[j, i]) for i, f in enumerate(names) for j, k in enumerate(KINDS)}
 
 
 def learn(docs: DataFrame, text_col: str = "text", rows: int = SAMPLE_ROWS) -> dict[tuple[str, str], float]:
-    """Fit the model on about ``rows`` texts, chosen by a hash, reading only what surrounds candidates."""
+    """Fit the model on ``SAMPLE_GROUPS`` groups of about ``rows`` texts, both chosen by a hash."""
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
     step = max(1, docs.count() // rows)
     sample = texts.where(F.pmod(F.xxhash64(F.lit(11), "text"), F.lit(step)) == 0)
 
     def begin():
         def compute(column: pa.Array) -> list[list]:
-            out = []
-            for text in column.to_pylist():
-                near = sorted({*candidates(text), *(s[:2] for s in strict_spans(text))})
-                out.append([text[max(0, a - 40) : b + 10] for a, b in near[:20] if b - a <= MAX_LENGTH])
-            return [out]
+            names = ("begin", "end", "kind", "seen")
+            return [[[[dict(zip(names, s)) for s in g] for g in examples(t)] for t in column.to_pylist()]]
 
         return compute
 
-    snippets = map_texts(sample, "text", [], "near array<string>", begin)
-    return fit([s for r in snippets.limit(2 * rows).collect() for s in r.near])
+    kind = "found array<array<struct<begin: int, end: int, kind: string, seen: array<string>>>>"
+    groups = map_texts(sample, "text", [], kind, begin).select(F.explode("found").alias("spans"))
+    chosen = groups.orderBy(F.xxhash64("spans"), "spans").limit(SAMPLE_GROUPS)
+    return fit([[tuple(s) for s in r.spans] for r in chosen.collect()])
 
 
 def find_personal_data(docs: DataFrame, weights: dict, carry: list[str], text_col: str = "text") -> DataFrame:
