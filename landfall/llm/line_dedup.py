@@ -11,8 +11,8 @@ and are settled by a small join.
 What comes back is one compressed bitmap for each document that loses lines,
 not its text.
 
-Defined results: a null text is an empty one, with one empty line; blank
-lines are never dropped; rows that repeat both id and text count as one
+Defined results: a null text is an empty one, with one empty line; a text of
+any length is read whole; blank lines are never dropped; rows that repeat both id and text count as one
 document; an empty table gives no rows.
 """
 
@@ -68,9 +68,9 @@ def _decide(batches, least: int, keep_first: bool):
     """Stream one sorted partition: the lines to drop, and those to settle.
 
     ``settled`` is false for lines of the first or last run whose number of
-    documents may be completed by another partition.  A row without an id
-    column value and position -1 says that its line reached ``least``
-    documents here.
+    documents may be completed by another partition.  A negative position
+    says that the line reached ``least`` documents here; -1 - position is that
+    of its first occurrence in this partition.
     """
     schema = pa.schema([("line", pa.int64()), ("id", pa.int64()), ("version", pa.int64()), ("position", pa.int32()), ("settled", pa.bool_())])
 
@@ -78,12 +78,10 @@ def _decide(batches, least: int, keep_first: bool):
         picked = table.filter(pa.array(mask))
         return picked.append_column("settled", pa.array(np.full(len(picked), settled))).cast(schema).to_batches()
 
-    def reached(lines: np.ndarray):
-        n = len(lines)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(lines), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(np.full(n, -1, np.int32)), pa.array(np.zeros(n, bool))],
-            schema=schema,
-        )
+    def reached(heads: pa.Table):
+        marks = pa.array(-1 - heads["position"].to_numpy())
+        marked = heads.set_column(heads.column_names.index("position"), "position", marks)
+        return marked.append_column("settled", pa.array(np.zeros(len(heads), bool))).cast(schema).to_batches()
 
     first_line = open_line = None  # the partition's first line; a line already known to reach ``least``
     held: pa.Table | None = None  # the last run so far, with fewer than ``least`` documents
@@ -118,7 +116,7 @@ def _decide(batches, least: int, keep_first: bool):
         at_edge = [x for x in (0, len(many) - 1) if many[x] and (x or line[0] == first_line)]
         if at_edge:
             heads = np.searchsorted(run, sorted(set(at_edge)))
-            yield reached(line[heads])
+            yield from reached(table.take(pa.array(heads)))
         if len(many) > 1 and not many[0] and line[0] == first_line:
             yield from rows(table, run == 0, False)
         held = None
@@ -150,7 +148,8 @@ def dropped_lines(
     # A few rows for each partition.
     edge = decided.where(~F.col("settled"))
     document = F.when(F.col("position") >= 0, F.struct("id", "version"))
-    place = F.when(F.col("position") >= 0, F.struct("id", "version", "position"))
+    position = F.when(F.col("position") < 0, -1 - F.col("position")).otherwise(F.col("position"))
+    place = F.struct("id", "version", position.alias("position"))
     frequent = edge.groupBy("line").agg(
         F.count_distinct(document).alias("documents"), F.max(F.col("position") < 0).alias("reached"), F.min(place).alias("first")
     ).where(F.col("reached") | (F.col("documents") >= min_documents))
