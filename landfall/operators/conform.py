@@ -50,10 +50,10 @@ def split_rejects(records: DataFrame, entity: Entity) -> tuple[DataFrame, DataFr
     return records.where(ok), distinct_records(records.where(~ok))
 
 
-def latest_per_key(loadable: DataFrame, entity: Entity) -> DataFrame:
-    """One row per natural key: the last record whole, and the first position.
+def latest_per_key(loadable: DataFrame, entity: Entity, *by: str) -> DataFrame:
+    """One row per natural key (and value of ``by``): the last record whole, and the first position.
 
-    Output columns: ``_key``, ``_last`` (struct of lineage and raw source
+    Output columns: ``_key``, those of ``by``, ``_last`` (struct of lineage and raw source
     columns), ``_first`` (struct of ``source_file``, ``record_no``).
     """
     place, contents = [F.col(SOURCE_FILE), F.col(RECORD_NO)], [F.col(c) for c in entity.source_columns]
@@ -61,7 +61,7 @@ def latest_per_key(loadable: DataFrame, entity: Entity) -> DataFrame:
     first = F.struct(F.col(SOURCE_FILE), F.col(RECORD_NO))
     parts = [clean_text(k) for k in entity.keys]
     key = parts[0] if len(parts) == 1 else F.struct(*[p.alias(k) for p, k in zip(parts, entity.keys)])
-    return loadable.groupBy(key.alias("_key")).agg(
+    return loadable.groupBy(key.alias("_key"), *by).agg(
         F.max(last).alias("_last"), F.min(first).alias("_first")
     )
 

@@ -128,6 +128,33 @@ def test_defects_over_rehearsals(spark, base_dir, tmp_path):
     }
 
 
+def test_exceptions_over_time_equal_those_of_each_day(spark, tmp_path):
+    path = write_extracts(spark, str(tmp_path), {
+        "customers": [
+            ("20240101", 2, {"customer_id": "C1"}), ("20240301", 2, {"customer_id": "C2", "email": "bad"}),
+            ("20240401", 2, {"customer_id": "C2"}), ("20240401", 3, {"customer_id": "C1", "segment": None}),
+        ],
+        "products": [("20240101", 2, {"product_id": "P1"}), ("20240401", 2, {"product_id": "P2", "currency": "XYZ"})],
+        "orders": [
+            ("20240102", 2, {"order_id": "O1", "customer_id": "C2", "product_id": "P2"}),  # both arrive later
+            ("20240102", 3, {"order_id": "O2", "customer_id": "C9", "quantity": "0"}),
+            ("20240102", 4, {"order_id": "O3", "customer_id": None, "product_id": "P2"}),
+            ("20240302", 2, {"order_id": "O2", "customer_id": "C1"}),
+            ("20240402", 2, {"order_id": " "}),
+            ("20240702", 2, {"order_id": "O4", "customer_id": "C9"}),  # after the last day
+        ],
+    })
+    days = ["2023-12-31", "2024-01-31", "2024-03-31", "2024-06-30"]
+    found = rehearsals.exceptions_over_time(spark, path, days).collect()
+    columns = ("entity", "natural_key", "rule_id", "severity", "field", "bad_value", "message")
+    for i, day in enumerate(days):
+        want = rehearsals.exceptions_until(spark, path, day).where("source_row is null").select(*columns).collect()
+        got = [tuple(r[c] for c in columns) for r in found if r["_from"] <= i < r["_to"]]
+        assert sorted(got, key=str) == sorted(map(tuple, want), key=str)
+    # The customer of O1 is there from the third day on.
+    assert [(r["_from"], r["_to"]) for r in found if (r.natural_key, r.rule_id) == ("O1", "O-FK-01")] == [(1, 2)]
+
+
 def test_defects_come_back_and_notes_stay(spark, tmp_path):
     tracker = rehearsals.DefectTracker(spark, str(tmp_path))
     schema = "entity string, natural_key string, rule_id string, severity string"
