@@ -130,7 +130,8 @@ def repetitions(
             F.coalesce(F.max(F.when(F.col("taken"), F.col("draw"))), F.try_subtract(F.shiftleft(F.min("part"), 64 - RANGE_BITS), F.lit(1))).alias("_end")
         )
     )
-    plan = plan.join(ends, F.col("of").eqNullSafe(F.col("_ended")), "left")
+    # Stored, so that Spark knows its size: as long as it is small, documents stay where they are.
+    plan = materialize(plan.join(ends, F.col("of").eqNullSafe(F.col("_ended")), "left"))
     chosen = sized.join(plan, F.col("_source").eqNullSafe(F.col("of")))
     once_more = F.coalesce(F.col("_draw") <= F.col("_end"), F.lit(False)).cast("long")
     return chosen.select(
