@@ -120,6 +120,16 @@ def test_mark_known_both_paths(spark):
         assert {r.id: r.known for r in got.collect()} == expected
 
 
+def test_many_missing_keys_are_not_broadcast(spark):
+    """Stored keys are small files, which Spark by itself would broadcast whatever they expand to."""
+    df = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, "HOT").otherwise(F.concat(F.lit("K"), "id")).alias("k"))
+    ref = spark.range(0, 3000, 2).select(F.concat(F.lit("K"), "id").alias("k"))
+    got = keys.mark_known(df, "k", ref, "k", "known", salt_col="id", broadcast_limit=10, hot_rows=100)
+    assert {r.id for r in got.where("known").collect()} == set(range(0, 3000, 6))
+    assert got.count() == 3000
+    assert "SortMergeJoin" in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_join_unique_hot_keys(spark):
     rows = [(i, "HOT" if i % 3 else f"k{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "id long, k string")
