@@ -130,6 +130,13 @@ def test_many_missing_keys_are_not_broadcast(spark):
     assert "SortMergeJoin" in got._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_reference_keys_are_not_broadcast(spark):
+    df = spark.range(100).select(F.concat(F.lit("K"), "id").alias("k"))
+    misses = keys._misses(df, "k", df.where("k < 'K5'"), "k")
+    assert "BroadcastExchange" not in misses._jdf.queryExecution().executedPlan().toString()
+    assert misses.count() == 55
+
+
 def test_join_unique_hot_keys(spark):
     rows = [(i, "HOT" if i % 3 else f"k{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "id long, k string")
