@@ -1,22 +1,22 @@
-"""Incremental maintenance of a conformed table: append changes, keep keys stable.
+"""Incremental maintenance of a conformed table: append records, keep keys stable.
 
 A :class:`CurrentTable` is a list of changes.  Merging a batch appends the
-rows that it adds or replaces as one new folder of Parquet files, and nothing
-else, however large the table is.  Each change carries a number, and reading
-takes the newest change of each key:
+last record of each of its keys as one new folder of Parquet files.  It reads
+and writes nothing else, so a batch costs the same however large the table
+is.  What is current follows from the changes when they are read:
 
-* per key, the batch's last record (record order) is the candidate;
-* a candidate replaces the current row only if it comes later in record order
-  than the record that built the row, so a late-landing older file never
-  overwrites newer data and re-merging a batch changes nothing;
-* keys new to the table get surrogate keys above the current maximum, in
-  order of first appearance within the batch; stored keys never change.
+* per key, the row built from the last record in record order, so a
+  late-landing older file never overwrites newer data and re-merging a batch
+  changes nothing;
+* surrogate keys 1..n in the order in which the keys came: by the batch that
+  brought a key first, then by first appearance within it.  Later batches only
+  add keys after these, so a key never changes once given.
 
 The table's marker lists the folders that count.  It is switched in one step
 once a folder is complete, so a stop at any point loses nothing: the table is
 as it was before the batch or as it is after it, and the batch can be merged
-again.  :meth:`CurrentTable.compact` rewrites the changes as one folder when
-there are many; older folders stay for those who still read them.
+again.  When there are many folders, those of single batches are made one;
+older folders stay for those who still read them.
 """
 
 from __future__ import annotations
@@ -31,16 +31,17 @@ from landfall.operators.conform import (
     FIRST_ROW,
     WIN_FILE,
     WIN_ROW,
-    assign_surrogate_keys,
     split_rejects,
     winning_rows,
 )
-from landfall.sources.store import LayerStore, materialize
+from landfall.operators.keys import number_densely, range_bucket
+from landfall.sources.store import LayerStore
 from landfall.specs import RECORD_NO, SOURCE_FILE, Entity
 
-CHANGE = "_change"
+# The change that a row comes from, and the one that brought its key first.
+CHANGE, FIRST_CHANGE = "_change", "_first_change"
 
-#: Folders of changes that are read together before they are made one.
+#: Folders of one kind that are read together before they are made one.
 COMPACT_AFTER = 50
 
 
@@ -60,7 +61,7 @@ class CurrentTable:
         self.name = name or entity.target_table
 
     def _state(self) -> dict:
-        return self.store.marker(self.name) or {"folders": [], "max_key": 0, "changes": 0}
+        return self.store.marker(self.name) or {"folders": [], "changes": 0}
 
     def _folder(self, name: str) -> str:
         return f"{self.store.root}/{self.name}/{name}"
@@ -68,68 +69,74 @@ class CurrentTable:
     def exists(self) -> bool:
         return bool(self._state()["folders"])
 
-    def _columns(self) -> list[str]:
-        fields = [f.name for f in self.entity.fields]
-        return [self.entity.surrogate_key, *fields, "_loaded_at", WIN_FILE, WIN_ROW, FIRST_FILE, FIRST_ROW]
-
     def _nothing(self) -> DataFrame:
-        """A table without rows, with all columns."""
-        e = self.entity
-        texts = ", ".join(f"{c} string" for c in e.source_columns)
+        """Changes without rows, with all columns."""
+        texts = ", ".join(f"{c} string" for c in self.entity.source_columns)
         none = self.spark.createDataFrame([], f"{SOURCE_FILE} string, {RECORD_NO} long, {texts}")
-        return winning_rows(none, e).select(
-            F.lit(None).cast("long").alias(e.surrogate_key), *[f.name for f in e.fields],
-            F.lit(None).cast("timestamp").alias("_loaded_at"), WIN_FILE, WIN_ROW, FIRST_FILE, FIRST_ROW,
-            F.lit(0).cast("long").alias(CHANGE),
+        return self._change(winning_rows(none, self.entity), None, 0)
+
+    def _change(self, candidates: DataFrame, loaded_at: object, number: int) -> DataFrame:
+        return candidates.select(
+            *[f.name for f in self.entity.fields], F.lit(loaded_at).cast("timestamp").alias("_loaded_at"),
+            WIN_FILE, WIN_ROW, FIRST_FILE, FIRST_ROW,
+            *[F.lit(number).cast("long").alias(c) for c in (CHANGE, FIRST_CHANGE)],
         )
 
-    def changes(self) -> DataFrame:
-        """All stored changes, current or not, with their number ``_change``."""
-        folders = self._state()["folders"]
+    def changes(self, folders: list[str] | None = None) -> DataFrame:
+        """All stored changes, current or not, or those of some folders."""
+        folders = self._state()["folders"] if folders is None else folders
         return self.spark.read.parquet(*[self._folder(f) for f in folders]) if folders else self._nothing()
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """One row per key: its last record, as merged first, and where the key appeared first."""
+        key = self.entity.key
+        others = [f.name for f in self.entity.fields if f.name != key]
+        last = F.struct(WIN_FILE, WIN_ROW, (-F.col(CHANGE)).alias("_age"), "_loaded_at", *others)
+        rows = changes.groupBy(key).agg(
+            F.max(last).alias("_last"), F.min(F.struct(FIRST_CHANGE, FIRST_FILE, FIRST_ROW)).alias("_first")
+        )
+        return rows.select(
+            *[F.col(f.name) if f.name == key else F.col(f"_last.{f.name}") for f in self.entity.fields],
+            "_last._loaded_at", f"_last.{WIN_FILE}", f"_last.{WIN_ROW}", f"_first.{FIRST_FILE}", f"_first.{FIRST_ROW}",
+            (-F.col("_last._age")).alias(CHANGE), f"_first.{FIRST_CHANGE}",
+        )
+
+    def current(self) -> DataFrame:
+        """The current row of each key, without surrogate keys."""
+        return self._newest(self.changes())
+
     def read(self) -> DataFrame:
-        """The newest change of each key."""
-        columns = [*self._columns(), CHANGE]
-        newest = F.max_by(F.struct(*columns), CHANGE).alias("row")
-        return self.changes().groupBy(F.col(self.entity.key).alias("_k")).agg(newest).select("row.*")
+        """The current row of each key."""
+        return number_densely(
+            self.current(),
+            self.entity.surrogate_key,
+            order_cols=[F.col(FIRST_CHANGE), F.col(FIRST_FILE), F.col(FIRST_ROW)],
+            bucket_cols=[F.col(FIRST_CHANGE), F.col(FIRST_FILE), range_bucket(FIRST_ROW)],
+        )
 
     def merge(self, candidates: DataFrame, loaded_at: object) -> None:
         """Merge cleansed candidates (one per key, with lineage)."""
-        e, state = self.entity, self._state()
-        fields = [f.name for f in e.fields]
-        new = candidates.select(*fields, WIN_FILE, WIN_ROW, FIRST_FILE, FIRST_ROW)
-        held = [e.surrogate_key, WIN_FILE, WIN_ROW, FIRST_FILE, FIRST_ROW]
-        old = self.read().select(F.col(e.key).alias("_k"), F.struct(*held).alias("_old"))
-        joined = new.join(old, new[e.key] == old["_k"], "left").drop("_k")
-        newer = F.struct(WIN_FILE, WIN_ROW) > F.struct(f"_old.{WIN_FILE}", f"_old.{WIN_ROW}")
-        known = F.col("_old").isNotNull()
-        changed = joined.where(~known | F.coalesce(newer, F.lit(False))).select(
-            *fields, F.lit(loaded_at).cast("timestamp").alias("_loaded_at"), WIN_FILE, WIN_ROW,
-            *[F.when(known, F.col(f"_old.{c}")).otherwise(F.col(c)).alias(c) for c in (FIRST_FILE, FIRST_ROW)],
-            "_old", F.lit(state["changes"] + 1).cast("long").alias(CHANGE),
-        )
-        changed = materialize(changed)  # numbering reads it twice
-        if changed.isEmpty():
+        state = self._state()
+        number, folder = state["changes"] + 1, f"changes-{uuid.uuid4().hex}"
+        self._change(candidates, loaded_at, number).write.parquet(self._folder(folder))
+        if self.changes([folder]).isEmpty():
             return
-        replaced = changed.where("_old is not null").withColumn(e.surrogate_key, F.col(f"_old.{e.surrogate_key}"))
-        added = assign_surrogate_keys(changed.where("_old is null"), "_number")
-        added = added.withColumn(e.surrogate_key, F.col("_number") + F.lit(state["max_key"])).drop("_number")
-        folder = f"changes-{uuid.uuid4().hex}"
-        replaced.unionByName(added).select(*self._columns(), CHANGE).write.parquet(self._folder(folder))
-        top = self.spark.read.parquet(self._folder(folder)).agg(F.max(e.surrogate_key)).first()[0]
-        self.store.set_marker(self.name, {
-            "folders": [*state["folders"], folder], "max_key": max(state["max_key"], top), "changes": state["changes"] + 1,
-        })
-        if len(state["folders"]) + 1 > COMPACT_AFTER:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as one folder and switch to it."""
+        self._switch([*state["folders"], folder], number)
+        for kind in ("changes-", "compact-"):
+            many = [f for f in self._state()["folders"] if f.startswith(kind)]
+            if len(many) > COMPACT_AFTER:
+                self.compact(many)
+
+    def _switch(self, folders: list[str], changes: int) -> None:
+        self.store.set_marker(self.name, {"folders": folders, "changes": changes})
+
+    def compact(self, folders: list[str] | None = None) -> None:
+        """Write the newest changes of all folders, or of some, as one folder and switch to it."""
         state, folder = self._state(), f"compact-{uuid.uuid4().hex}"
-        if state["folders"]:
-            self.read().write.parquet(self._folder(folder))
-            self.store.set_marker(self.name, state | {"folders": [folder]})
+        old = state["folders"] if folders is None else folders
+        if old:
+            self._newest(self.changes(old)).write.parquet(self._folder(folder))
+            self._switch([*[f for f in state["folders"] if f not in old], folder], state["changes"])
 
     def target(self) -> DataFrame:
         return self.read().select(*self.entity.target_columns)

@@ -164,3 +164,24 @@ def test_a_small_batch_writes_little_and_a_stop_loses_nothing(spark, tmp_path, m
         assert sorted(k for k, v in got.items() if v[1] == "SHIPPED") == sorted(f"O{n * 700}" for n in range(1, 11))
         table.compact()
     assert len(table._state()["folders"]) == 1
+
+
+def test_a_merge_does_not_read_what_is_stored(spark, tmp_path, monkeypatch):
+    """Orders made up for the test; the folders of single batches are joined on the way."""
+    monkeypatch.setattr("landfall.operators.incremental.COMPACT_AFTER", 2)
+    table = CurrentTable(spark, LayerStore(spark, str(tmp_path)), ORDERS)
+    stored = []
+    for day in range(1, 5):
+        rows = [(f"oms_2024010{day}.csv", n, (f"O{n * day}", "C", "P", None, str(day), "1", "0", "shipped")) for n in (1, 2, 3)]
+        batch, _ = conformed_candidates(orders(spark, rows), ORDERS)
+        with monkeypatch.context() as blind:
+            blind.setattr(CurrentTable, "read", None)
+            blind.setattr(CurrentTable, "current", None, raising=False)
+            table.merge(batch, dt.datetime(2027, 1, day, tzinfo=UTC))
+        stored.append({r.order_id: (r.order_key, r.quantity, r._loaded_at.day) for r in table.target().collect()})
+    for earlier, later in zip(stored, stored[1:]):
+        assert all(later[order][0] == key for order, (key, *_) in earlier.items())
+    assert {k: v[:2] for k, v in stored[-1].items()} == {
+        "O1": (1, 1), "O2": (2, 2), "O3": (3, 3), "O4": (4, 4), "O6": (5, 3), "O9": (6, 3), "O8": (7, 4), "O12": (8, 4)
+    }
+    assert len(table._state()["folders"]) == 2
