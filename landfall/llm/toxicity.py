@@ -208,9 +208,11 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column) -> Toxicity:
     # Copies of a text stay on one side of the split.
     counted = texts.where("pmod(draw, 4) != 0").join(marks, "doc_id")
     bins = bins_for(known)
-    table = _count_words(counted, bins).toPandas()
+    # As Arrow columns: row by row, a million bins take hundreds of megabytes here.
+    table = _count_words(counted, bins).toArrow()
     toxic, uses = np.zeros(bins + BINS, np.float32), np.zeros(bins + BINS, np.float32)
-    toxic[table["bin"]], uses[table["bin"]] = table["toxic"], table["uses"]
+    at = table["bin"].to_numpy()
+    toxic[at], uses[at] = table["toxic"].to_numpy(), table["uses"].to_numpy()
     share = float(toxic[:bins].sum(dtype=np.float64) / max(uses[:bins].sum(dtype=np.float64), 1))
     if not 0 < share < 1:
         return Toxicity(toxic[:bins], uses[:bins], toxic[bins:], share=1e-9 if share <= 0 else 0.5)
