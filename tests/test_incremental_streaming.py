@@ -125,6 +125,23 @@ def test_streams(spark, tmp_path):
     assert again.count() == 6
 
 
+def test_many_small_files_are_one_micro_batch(spark, tmp_path):
+    """Seventy landed files of one order each, made up for the test."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    landed = dt.datetime(2024, 1, 1, 6, tzinfo=UTC)
+    for n in range(70):
+        row = (f"oms_orders_20240101_n{n:03}.csv", 2, landed, f"O{n}", "C1", "P1", "2024-01-01", "1", "10", "0", "shipped")
+        pdf = pd.DataFrame([row], columns=LINEAGE_AND_ORDER_COLS)
+        pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), folder / f"{n}.parquet", coerce_timestamps="us")
+    schema = spark.read.parquet(str(folder)).schema
+    for job in (st.stream_stage_orders, st.stream_conform_orders, st.stream_landing_volume_by_day):
+        out = tmp_path / job.__name__
+        rows = job(spark, str(folder), schema, str(out))
+        assert rows.agg(F.sum("records")).first()[0] == 70 if "records" in rows.columns else rows.count() == 70
+        assert [f.name for f in (out / "_checkpoint/offsets").iterdir() if f.name.isdigit()] == ["0"]
+
+
 def stored_files(path) -> dict[str, int]:
     return {str(f): f.stat().st_size for f in path.rglob("*.parquet")}
 
