@@ -135,11 +135,17 @@ def test_many_small_files_are_one_micro_batch(spark, tmp_path):
         pdf = pd.DataFrame([row], columns=LINEAGE_AND_ORDER_COLS)
         pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), folder / f"{n}.parquet", coerce_timestamps="us")
     schema = spark.read.parquet(str(folder)).schema
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
     for job in (st.stream_stage_orders, st.stream_conform_orders, st.stream_landing_volume_by_day):
         out = tmp_path / job.__name__
         rows = job(spark, str(folder), schema, str(out))
         assert rows.agg(F.sum("records")).first()[0] == 70 if "records" in rows.columns else rows.count() == 70
         assert [f.name for f in (out / "_checkpoint/offsets").iterdir() if f.name.isdigit()] == ["0"]
+    # The keys that the staging stream remembers are on disk, not in files that are loaded whole into memory.
+    state = tmp_path / "stream_stage_orders/_checkpoint/state"
+    assert list(state.rglob("*.changelog")) + list(state.rglob("*.zip")) and not list(state.rglob("*.delta"))
+    assert spark.conf.get(provider) == before
 
 
 def stored_files(path) -> dict[str, int]:
