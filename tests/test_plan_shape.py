@@ -10,7 +10,9 @@ from landfall.catalog import ENTITIES, ORDERS
 from landfall.operators import profile as prof
 from landfall.operators import rules as rl
 from landfall.operators.conform import conform
+from landfall.operators.keys import number_densely, range_bucket
 from landfall.sources.extracts import read_extract
+from landfall.sources.store import materialize
 
 
 def plan_of(df) -> str:
@@ -52,3 +54,21 @@ def test_numbering_windows_are_partitioned(spark, small):
     ]
     assert rows_windows
     assert all("_bk0" in line for line in rows_windows)
+
+
+def test_numbering_shuffles_the_rows_once(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    # As for tables that are too large to be broadcast.
+    spark.conf.set(threshold, "-1")
+    try:
+        rows = spark.range(3_000_000).selectExpr("id * 7 % 3000000 AS place")
+        numbered = number_densely(rows, "n", [rows["place"]], [range_bucket("place")])
+        assert "SortMergeJoin" not in plan_of(numbered)
+        assert numbered.where("n = place + 1").count() == 3_000_000
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_stored_intermediates_are_compressed_well(spark):
+    assert all(".zstd." in f for f in materialize(spark.range(10)).inputFiles())
