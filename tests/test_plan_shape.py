@@ -73,6 +73,13 @@ def test_numbering_shuffles_the_rows_once(spark, large_tables):
     assert numbered.where("n = place + 1").count() == 3_000_000
 
 
+def test_profile_counts_the_values_once(spark, small):
+    p = prof.profile(spark, [(ORDERS, read_extract(spark, small, ORDERS))], distinct=True)
+    p.collect()
+    used = plan_of(p).split("== Initial Plan ==")[0]
+    assert used.count("Generate inline") == 1
+
+
 def test_only_records_with_copies_are_shuffled(spark, large_tables):
     # Every hundredth record of two files landed twice.
     rows = spark.range(20_000).selectExpr("concat('f', id % 2) AS source_file", "id AS record_no", "id * 2 AS value")
