@@ -11,6 +11,7 @@ from landfall.operators import profile as prof
 from landfall.operators import rules as rl
 from landfall.operators.conform import conform
 from landfall.operators.keys import number_densely, range_bucket
+from landfall.sources.csv import read_extract_csv
 from landfall.sources.extracts import distinct_large, read_extract
 from landfall.sources.store import materialize
 
@@ -73,6 +74,14 @@ def test_numbering_shuffles_the_rows_once(spark, large_tables):
     assert numbered.where("n = place + 1").count() == 3_000_000
 
 
+def test_csv_records_stay_where_they_are_read(spark, large_tables, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n3,4\n")
+    (tmp_path / "b.csv").write_text("y,x\n6,5\n")
+    records = read_extract_csv(spark, str(tmp_path), ("x", "y"))
+    assert "SortMergeJoin" not in plan_of(records)
+    assert sorted(map(tuple, records.collect())) == [("1", "2", "a.csv", 2), ("3", "4", "a.csv", 3), ("5", "6", "b.csv", 2)]
+
+
 def test_profile_counts_the_values_once(spark, small):
     p = prof.profile(spark, [(ORDERS, read_extract(spark, small, ORDERS))], distinct=True)
     p.collect()
