@@ -18,6 +18,7 @@ from landfall.plans import (
     reconciliation,
     validation,
 )
+from tests.raw_tables import write_extracts
 
 TABLES = ("raw_customers", "raw_products", "raw_orders")
 
@@ -95,3 +96,12 @@ def test_job_matches_sql(spark, data_dir, folder, name):
     fn, sql = CASES[name]
     want, got = same_rows(fn(spark, base), sql, base)
     assert got == want
+
+
+def test_rehearsals_are_compared_without_storing_them(spark, tmp_path):
+    orders = [("20240105", 2, {"order_id": "O1"}), ("20240105", 3, {"order_id": "O2"}),
+              ("20240801", 2, {"order_id": "O2", "quantity": "3"}), ("20240801", 3, {"order_id": "O3"})]
+    path = write_extracts(spark, str(tmp_path), {"orders": orders})
+    delta = loading.rehearsal_delta_counts(spark, path)
+    assert [tuple(r) for r in delta.where("entity = 'orders'").collect()] == [("orders", 1, 1, 1, 0)]
+    assert all("/raw_" in f for f in delta.inputFiles())
