@@ -92,7 +92,8 @@ class CurrentTable:
         key = self.entity.key
         others = [f.name for f in self.entity.fields if f.name != key]
         last = F.struct(WIN_FILE, WIN_ROW, (-F.col(CHANGE)).alias("_age"), "_loaded_at", *others)
-        rows = changes.groupBy(key).agg(
+        # Rows are sorted to be grouped, and keys that begin alike are slow to tell apart without the hash.
+        rows = changes.groupBy(F.hash(key).alias("_hash"), key).agg(
             F.max(last).alias("_last"), F.min(F.struct(FIRST_CHANGE, FIRST_FILE, FIRST_ROW)).alias("_first")
         )
         return rows.select(

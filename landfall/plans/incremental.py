@@ -73,9 +73,12 @@ def merge_incrementally(
     # Only files that no earlier run has merged are planned.
     plan = materialize(landing_batches(waiting, batches))
     planned = [r[0] for r in plan.select("batch").distinct().orderBy("batch").collect()]
+    # The records are dealt to their batches once, so that a batch doesn't read those of all others.
+    batch_of = F.broadcast(plan.select(SOURCE_FILE, "batch"))
+    dealt = materialize(waiting.join(batch_of, SOURCE_FILE), "batch") if planned else None
     for b in [first + x for x in planned]:
         files = plan.where(F.col("batch") == b - first).select(SOURCE_FILE)
-        records = raw.join(files, SOURCE_FILE, "left_semi")
+        records = dealt.where(F.col("batch") == b - first).drop("batch")
         candidates, rejects = conformed_candidates(records, entity)
         now = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
         table.merge(candidates, now)

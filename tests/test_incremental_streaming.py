@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from landfall.catalog import ORDERS
 from landfall.operators.conform import conform
 from landfall.operators.incremental import CurrentTable, conformed_candidates
+from landfall.plans import incremental
 from landfall.plans.incremental import merge_incrementally
 from landfall.sources.store import LayerStore
 from landfall.streaming import orders as st
 
+from .raw_tables import write_extracts
 from .test_conform import orders
 
 UTC = dt.timezone.utc
@@ -57,6 +59,23 @@ def test_incremental_equals_full_load(spark, data_dir, tmp_path):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, inc.collect()), key=repr)
 
 
+def test_a_batch_reads_only_its_own_records(spark, tmp_path, monkeypatch):
+    days = [f"202401{d:02d}" for d in range(1, 7)]
+    base = write_extracts(spark, str(tmp_path), {"orders": [(d, 2, {"order_id": f"O{d}"}) for d in days]})
+    one = spark.read.parquet(f"{base}/raw_orders.parquet").coalesce(1)
+    one.write.parquet(f"{base}/one/raw_orders.parquet")
+    read = []
+
+    def seen(records, entity):
+        read.append({r[0] for r in records.select(F.input_file_name()).distinct().collect()})
+        return conformed_candidates(records, entity)
+
+    monkeypatch.setattr(incremental, "conformed_candidates", seen)
+    merged = merge_incrementally(spark, f"{base}/one", ORDERS, str(tmp_path / "inc"), batches=3)
+    assert merged.count() == 6
+    assert len(read) == 3 and len(set.union(*read)) == sum(map(len, read))
+
+
 def landing_folder(tmp_path):
     """Three landed files made up for the test, one holding a re-landed copy."""
     folder = tmp_path / "landing"
